@@ -12,7 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreline.operators import calendar, coverage, evaluation, matching, reports, settlement, teams
+from scoreline.operators import (
+    calendar,
+    coverage,
+    evaluation,
+    extract,
+    matching,
+    quality,
+    reports,
+    settlement,
+    teams,
+)
+from scoreline.sources import feeds
 from scoreline.sources.tables import Tables
 
 # --- teams and matching ---------------------------------------------------------------
@@ -231,3 +242,57 @@ def catch_up_dates(spark: SparkSession, data_dir: str, as_of="2025-07-01", end=N
 
 def season_calendar(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     return calendar.season_calendar(spark, Tables(spark, data_dir).feed_payloads, start, end)
+
+
+# --- feeds and quality ------------------------------------------------------------------
+
+def scan_feed_payloads(
+    spark: SparkSession, data_dir: str, sports=("nba", "nhl", "nfl"), start="2022-09-01", end="2025-06-30"
+) -> DataFrame:
+    return feeds.scan_feed_payloads(Tables(spark, data_dir).feed_payloads, sports, start, end)
+
+
+def extract_nba_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_nba_games(Tables(spark, data_dir).feed_payloads)
+
+
+def extract_nfl_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_nfl_games(Tables(spark, data_dir).feed_payloads)
+
+
+def extract_nhl_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return extract.extract_nhl_games(t.feed_payloads, t.team_roster)
+
+
+def completed_games(spark: SparkSession, data_dir: str, as_of="2025-07-01") -> DataFrame:
+    t = Tables(spark, data_dir)
+    return extract.completed_games(t.feed_payloads, t.team_roster, as_of)
+
+
+def parse_text_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.parse_text_responses(Tables(spark, data_dir).feed_responses)
+
+
+def gate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.gate_batches(quality.parse_text_responses(Tables(spark, data_dir).feed_responses))
+
+
+def read_game_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.read_game_json(Tables(spark, data_dir).game_batches)
+
+
+def validate_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_games(feeds.read_game_json(Tables(spark, data_dir).game_batches))
+
+
+def dedupe_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.dedupe_results(t.game_results, t.team_aliases)
+
+
+def drop_stored_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    records = quality.with_validation(feeds.read_game_json(t.game_batches).where("record IS NOT NULL"))
+    valid = records.where("valid")
+    return matching.drop_stored_games(valid, t.game_results, t.team_aliases)
