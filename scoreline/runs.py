@@ -10,7 +10,10 @@ folder is only ever read.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreline.operators import (
     calendar,
@@ -23,8 +26,19 @@ from scoreline.operators import (
     settlement,
     teams,
 )
-from scoreline.sources import feeds
-from scoreline.sources.tables import Tables
+from scoreline.plans import loading, repairs
+from scoreline.plans import settle as settle_plan
+from scoreline.schemas import RESULT_COLUMNS
+from scoreline.session import new_run_folder
+from scoreline.sources import feeds, results_table
+from scoreline.sources.results_table import RESULT_PARTITIONS
+from scoreline.sources.store import TableStore
+from scoreline.sources.tables import Tables, table_path
+from scoreline.streaming import ingest
+
+RESULTS = "game_results"
+FORECASTS = "forecasts"
+FEED_PAYLOADS = "feed_payloads"
 
 # --- teams and matching ---------------------------------------------------------------
 
@@ -296,3 +310,147 @@ def drop_stored_games(spark: SparkSession, data_dir: str) -> DataFrame:
     records = quality.with_validation(feeds.read_game_json(t.game_batches).where("record IS NOT NULL"))
     valid = records.where("valid")
     return matching.drop_stored_games(valid, t.game_results, t.team_aliases)
+
+
+# --- jobs that write: run on a snapshot of the tables -----------------------------------
+
+
+def _load_time(as_of="2025-07-01") -> dt.datetime:
+    """Default load time of a run: 06:00 UTC on ``as_of``."""
+    return dt.datetime.combine(dt.date.fromisoformat(str(as_of)), dt.time(6, 0))
+
+
+def snapshot_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
+    """A fresh store whose results and forecasts start as the folder's tables (not copied)."""
+    store = TableStore(spark, new_run_folder(spark, label))
+    t = Tables(spark, data_dir)
+    store.adopt(RESULTS, table_path(data_dir, RESULTS), t.game_results.schema, RESULT_PARTITIONS)
+    store.adopt(FORECASTS, table_path(data_dir, FORECASTS), t.forecasts.schema)
+    return store
+
+
+def _run_folder(store: TableStore) -> str:
+    return f"{store.root}/_run"
+
+
+def settle_forecasts(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
+    store = snapshot_store(spark, data_dir, "settle")
+    settle_plan.settle_and_publish(store, compat)
+    return store.read(FORECASTS)
+
+
+def resettle_dates(spark: SparkSession, data_dir: str, dates=("2025-02-09",), compat: bool = False) -> DataFrame:
+    store = snapshot_store(spark, data_dir, "resettle")
+    settle_plan.resettle_and_publish(store, list(dates), compat)
+    return store.read(FORECASTS)
+
+
+def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = snapshot_store(spark, data_dir, "publish")
+    forecasts = store.read(FORECASTS)
+    settled = settlement.settle_forecasts(forecasts, store.read(RESULTS))
+    return results_table.publish_table(
+        store, FORECASTS, settled, check=results_table.same_row_count(forecasts.count())
+    )
+
+
+def create_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, new_run_folder(spark, "create"))
+    results_table.create_results_table(spark, store)
+    store.append(RESULTS, Tables(spark, data_dir).game_results.select(*RESULT_COLUMNS))
+    return store.read(RESULTS)
+
+
+def add_column_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = snapshot_store(spark, data_dir, "addcolumn")
+    return results_table.add_column_if_absent(spark, store)
+
+
+def write_game_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = f"{new_run_folder(spark, 'json')}/games"
+    feeds.write_game_json(Tables(spark, data_dir).game_results, folder)
+    return spark.read.text(folder).select("sport", "game_date", F.col("value").alias("json"))
+
+
+def daily_update(spark: SparkSession, data_dir: str, day=None, as_of="2025-07-01") -> DataFrame:
+    store = snapshot_store(spark, data_dir, "daily")
+    t = Tables(spark, data_dir)
+    result = loading.daily_update(
+        spark, store, t.feed_payloads, t.team_roster, t.team_aliases, _run_folder(store), _load_time(as_of),
+        day=day, as_of=as_of,
+    )
+    return result.outcomes
+
+
+def backfill(
+    spark: SparkSession, data_dir: str, start=None, end=None, season=2024, as_of="2025-07-01"
+) -> DataFrame:
+    if start is None or end is None:
+        start, end = loading.season_range(season)
+    store = snapshot_store(spark, data_dir, "backfill")
+    t = Tables(spark, data_dir)
+    result = loading.backfill(
+        spark, store, t.feed_payloads, t.team_roster, t.team_aliases, _run_folder(store), _load_time(as_of),
+        start, end, as_of=as_of,
+    )
+    return result.outcomes
+
+
+def catch_up(spark: SparkSession, data_dir: str, end=None, as_of="2025-07-01", dry_run: bool = False) -> DataFrame:
+    store = snapshot_store(spark, data_dir, "catchup")
+    t = Tables(spark, data_dir)
+    result = loading.catch_up(
+        spark, store, t.feed_payloads, t.team_roster, t.team_aliases, _run_folder(store), _load_time(as_of),
+        as_of=as_of, end=end, dry_run=dry_run,
+    )
+    return result.outcomes
+
+
+def load_game_files(spark: SparkSession, data_dir: str, as_of="2025-07-01") -> DataFrame:
+    store = snapshot_store(spark, data_dir, "files")
+    t = Tables(spark, data_dir)
+    result = loading.load_game_files(spark, store, t.game_batches, t.team_aliases, _run_folder(store), _load_time(as_of))
+    return result.outcomes
+
+
+def append_results(spark: SparkSession, data_dir: str, skip_duplicates: bool = True, as_of="2025-07-01") -> DataFrame:
+    store = snapshot_store(spark, data_dir, "append")
+    t = Tables(spark, data_dir)
+    result = loading.append_results(
+        spark, store, t.game_batches, t.team_aliases, _run_folder(store), _load_time(as_of), skip_duplicates
+    )
+    return result.outcomes
+
+
+def load_text_responses(spark: SparkSession, data_dir: str, as_of="2025-07-01") -> DataFrame:
+    store = snapshot_store(spark, data_dir, "responses")
+    t = Tables(spark, data_dir)
+    result = loading.load_text_responses(
+        spark, store, t.feed_responses, t.team_aliases, _run_folder(store), _load_time(as_of), as_of
+    )
+    return result.outcomes
+
+
+def fix_result_dates(
+    spark: SparkSession, data_dir: str, sport="nfl", dates=("2025-02-09",), compat: bool = False, as_of="2025-07-01"
+) -> DataFrame:
+    store = snapshot_store(spark, data_dir, "fixdates")
+    t = Tables(spark, data_dir)
+    return repairs.fix_result_dates(store, t.game_batches, t.team_aliases, sport, list(dates), _load_time(as_of), compat)
+
+
+def repair_game_ids(spark: SparkSession, data_dir: str, mode: str = "rebuild", on_date="2025-02-09") -> DataFrame:
+    store = snapshot_store(spark, data_dir, "repair")
+    rows, _changed = repairs.repair_game_ids(store, Tables(spark, data_dir).team_aliases, mode, on_date)
+    return rows
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = new_run_folder(spark, "stream")
+    store = TableStore(spark, folder)
+    t = Tables(spark, data_dir)
+    ingest.stream_feed_ingest(
+        spark, data_dir, store, t.team_roster, t.team_aliases, t.forecasts, f"{folder}/_checkpoint",
+        glob=f"{FEED_PAYLOADS}.parquet",
+    )
+    return store.read("stream_results")
