@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from scoreline.functions.expressions import pct
 from scoreline.functions.joins import bounded
 
-SETTLED = F.col("actual_team_away_points").isNotNull()
+def _settled():
+    """A forecast row is settled once its away points are filled."""
+    return F.col("actual_team_away_points").isNotNull()
 
 
 def result_ids(results: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def settlement_coverage(forecasts: DataFrame) -> DataFrame:
     """Distinct forecast games: all, with actuals and without; a partly settled game counts in both."""
     rows = forecasts.where(F.col("game_id").isNotNull())
     per_game = rows.groupBy("game_id").agg(
-        F.max(SETTLED.cast("int")).alias("_any_settled"), F.min(SETTLED.cast("int")).alias("_all_settled")
+        F.max(_settled().cast("int")).alias("_any_settled"), F.min(_settled().cast("int")).alias("_all_settled")
     )
     return per_game.agg(
         F.count(F.lit(1)).alias("total_games"),
@@ -60,7 +62,7 @@ def matched_coverage(forecasts: DataFrame, results: DataFrame) -> DataFrame:
 
 def missing_grades(forecasts: DataFrame) -> DataFrame:
     """Settled rows and how many lack each forecaster's grade."""
-    rows = forecasts.where(SETTLED)
+    rows = forecasts.where(_settled())
     return rows.agg(
         F.count(F.lit(1)).alias("settled_rows"),
         F.count_if(F.col("model_bet_correct").isNull()).alias("model_missing"),
@@ -71,7 +73,7 @@ def missing_grades(forecasts: DataFrame) -> DataFrame:
 def _forecast_counts(forecasts: DataFrame) -> DataFrame:
     return forecasts.where(F.col("game_id").isNotNull()).groupBy("game_id").agg(
         F.count(F.lit(1)).alias("forecast_rows"),
-        F.count_if(SETTLED).alias("settled_rows"),
+        F.count_if(_settled()).alias("settled_rows"),
         F.max("actual_team_away_points").alias("max_stored_away"),
     )
 

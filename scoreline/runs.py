@@ -454,3 +454,17 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         glob=f"{FEED_PAYLOADS}.parquet",
     )
     return store.read("stream_results")
+
+
+def replace_dates(
+    spark: SparkSession, data_dir: str, sport="nfl", dates=("2025-02-09",), as_of="2025-07-01"
+) -> DataFrame:
+    """Replace the listed dates of one sport with the valid uploaded games for them."""
+    store = snapshot_store(spark, data_dir, "replace")
+    t = Tables(spark, data_dir)
+    fresh = repairs.corrected_games(
+        t.game_batches, t.team_aliases, store.read(FORECASTS), sport, list(dates), _load_time(as_of)
+    )
+    new_results = results_table.replace_dates(store.read(RESULTS), sport, list(dates), fresh)
+    store.publish(RESULTS, new_results)
+    return store.read(RESULTS)
