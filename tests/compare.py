@@ -55,14 +55,20 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
-def assert_same(spark_df, con, sql: str, ordered: bool = False):
+def assert_same(spark_df, con, sql: str, order_by=None):
+    """Equal as multisets; with ``order_by`` (column names) the sort-key columns also come in the same order.
+
+    Rows that tie on the sort key may come in any order.
+    """
     s_cols, s_rows = rows_of_spark(spark_df)
     d_cols, d_rows = rows_of_duck(con, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
-    if ordered:
-        assert s_rows == d_rows, _diff(s_rows, d_rows)
-    else:
-        assert Counter(map(_key, s_rows)) == Counter(map(_key, d_rows)), _diff(s_rows, d_rows)
+    assert Counter(map(_key, s_rows)) == Counter(map(_key, d_rows)), _diff(s_rows, d_rows)
+    if order_by:
+        idx = [s_cols.index(c) for c in order_by]
+        s_keys = [tuple(r[i] for i in idx) for r in s_rows]
+        d_keys = [tuple(r[i] for i in idx) for r in d_rows]
+        assert s_keys == d_keys, "rows come in a different order"
 
 
 def _diff(a, b):

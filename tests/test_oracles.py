@@ -7,12 +7,27 @@ from tests.compare import assert_same, duck
 
 ORACLES = oracles.oracle_sql()
 
-# Queries whose output order is part of their definition.
+# Queries whose output order is part of their definition, with their sort keys.
 ORDERED = {
-    "sync_health", "forecast_rows_per_game", "markets_per_game", "accuracy_by_date", "accuracy_by_game",
-    "preview_settlement", "preview_grades", "results_profile", "sport_freshness", "daily_counts",
-    "missing_dates", "run_summary", "backfill_summary", "latest_results", "latest_matched_results",
-    "settled_sample", "games_by_date", "id_status_by_date", "match_report",
+    "sync_health": ["game_date", "game_id"],
+    "forecast_rows_per_game": ["game_date", "game_id"],
+    "markets_per_game": ["game_date", "game_id"],
+    "accuracy_by_date": ["game_date"],
+    "accuracy_by_game": ["model_accuracy", "game_id"],
+    "preview_settlement": ["game_id", "market_ticker", "forecast_id"],
+    "preview_grades": ["game_id", "market_ticker", "forecast_id"],
+    "results_profile": ["sport"],
+    "sport_freshness": ["sport"],
+    "daily_counts": ["sport", "game_date"],
+    "missing_dates": ["sport", "day"],
+    "run_summary": ["sport"],
+    "backfill_summary": ["sport"],
+    "latest_results": ["game_date", "inserted_at", "sport", "home_team", "away_team"],
+    "latest_matched_results": ["game_date", "inserted_at", "sport", "home_team", "away_team"],
+    "settled_sample": ["game_id", "market_ticker", "forecast_id"],
+    "games_by_date": ["home_team", "away_team"],
+    "id_status_by_date": ["game_date", "home_team", "away_team"],
+    "match_report": ["game_date", "home_team", "away_team", "inserted_at"],
 }
 
 
@@ -21,4 +36,4 @@ ORDERED = {
 def test_matches_reference_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     df = getattr(runs, name)(spark, data_dir)
-    assert_same(df, duck(data_dir), ORACLES[name], ordered=name in ORDERED)
+    assert_same(df, duck(data_dir), ORACLES[name], order_by=ORDERED.get(name))
