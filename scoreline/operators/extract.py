@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions.expressions import is_state, json_integer_text
-from scoreline.functions.joins import bounded
 
 SCOREBOARD_SCHEMA = (
     "events array<struct<"
@@ -129,11 +128,7 @@ def extract_nhl_games(payloads: DataFrame, roster: DataFrame) -> DataFrame:
         & F.col("home_score").isNotNull()
         & F.col("away_score").isNotNull()
     )
-    codes = bounded(
-        roster.where(F.col("sport") == "nhl")
-        .groupBy("code")
-        .agg(F.min(F.struct("team", "venue")).alias("_t"))
-    )
+    codes = roster.where(F.col("sport") == "nhl").groupBy("code").agg(F.min(F.struct("team", "venue")).alias("_t"))
     home = codes.select(F.col("code").alias("_hc"), F.col("_t.team").alias("_h_team"), F.col("_t.venue").alias("_h_venue"))
     away = codes.select(F.col("code").alias("_ac"), F.col("_t.team").alias("_a_team"))
     joined = games.join(home, games["_home_code"] == home["_hc"], "left").join(

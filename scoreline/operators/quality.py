@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.functions.joins import bounded
 from scoreline.operators.teams import alias_map, with_canonical
 
 TEXT_SCHEMA = (
@@ -213,7 +212,6 @@ def dedupe_results(results: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "bounded",
     "dedupe_results",
     "gate_batches",
     "parse_text_responses",

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions.expressions import ticker_date
-from scoreline.functions.joins import bounded
 from scoreline.operators.calendar import in_season, sport_days
 from scoreline.schemas import SPORTS
 
@@ -121,7 +120,8 @@ def backfill_summary(
 ) -> DataFrame:
     """For planned sport-days: days, successful, empty and failed (by last attempt), inserted."""
     planned = sport_days(spark, sports, start, end).withColumnRenamed("day", "feed_date")
-    attempts = outcomes.join(bounded(planned), ["sport", "feed_date"], "left_semi")
+    # One row per sport and day of the requested range, a size fixed by the range.
+    attempts = outcomes.join(F.broadcast(planned), ["sport", "feed_date"], "left_semi")
     last = attempts.groupBy("sport", "feed_date").agg(
         F.max(F.struct("started_at", "run_id", F.lower("status").alias("status"))).alias("_last"),
         F.sum("inserted").alias("_inserted"),

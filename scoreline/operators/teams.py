@@ -1,8 +1,9 @@
 """Team names: alias canonicalisation, roster resolution and venue checks.
 
 Names are matched exactly: case, accents and spaces all count.  Alias and
-roster tables are small dimensions; they are broadcast only after their size
-has been checked (``functions.joins.bounded``).
+roster tables are small dimensions joined to game-grain rows; the joins carry
+no hint, so Spark broadcasts them when its size estimate is under
+``spark.sql.autoBroadcastJoinThreshold`` and shuffles them otherwise.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions.expressions import head_before_comma
-from scoreline.functions.joins import bounded
 
 
 def alias_map(aliases: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def with_canonical(df: DataFrame, name_col: str, out_col: str, aliases: DataFram
 
     ``aliases`` is the output of :func:`alias_map` (already one row per alias).
     """
-    amap = bounded(aliases.select(F.col("alias").alias("_alias"), F.col("canonical").alias("_canon")))
+    amap = aliases.select(F.col("alias").alias("_alias"), F.col("canonical").alias("_canon"))
     return (
         df.join(amap, df[name_col] == amap["_alias"], "left")
         .withColumn(out_col, F.coalesce(F.col("_canon"), F.col(name_col)))
@@ -62,15 +62,15 @@ def canonicalize_teams(forecasts: DataFrame, results: DataFrame, aliases: DataFr
 
 
 def _roster_by_code(roster: DataFrame) -> DataFrame:
-    return bounded(
-        roster.groupBy("sport", "code").agg(F.min("team").alias("_code_team"))
-        .withColumnRenamed("sport", "_code_sport")
+    return roster.groupBy("sport", "code").agg(F.min("team").alias("_code_team")).withColumnRenamed(
+        "sport", "_code_sport"
     )
 
 
 def _roster_teams(roster: DataFrame) -> DataFrame:
-    return bounded(
-        roster.groupBy("sport", "team").agg(F.min("venue").alias("_team_venue"))
+    return (
+        roster.groupBy("sport", "team")
+        .agg(F.min("venue").alias("_team_venue"))
         .withColumnRenamed("sport", "_team_sport")
         .withColumnRenamed("team", "_team_name")
     )

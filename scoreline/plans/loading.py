@@ -24,7 +24,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.functions.joins import bounded
 from scoreline.operators.calendar import sport_days
 from scoreline.operators.extract import extract_all_games, finished
 from scoreline.operators.matching import stored_canonical_keys, with_matched_id
@@ -68,7 +67,7 @@ def dispositions(
     rows = with_canonical(rows, "away_team", "_c_away", amap)
     key = ["sport", "game_date", "_c_home", "_c_away"]
     valid = F.col("reason").isNull()
-    stored_keys = bounded(stored_canonical_keys(stored, aliases))
+    stored_keys = stored_canonical_keys(stored, aliases)
     first = (
         rows.where(valid)
         .groupBy(*key)
@@ -134,7 +133,9 @@ def feed_candidates(
     Returns (candidates, fetch) where ``fetch`` has one row per planned sport-day
     that has a usable payload, with ``readable`` telling whether it parsed.
     """
-    ok = payloads.where(F.col("http_status") == 200).join(bounded(planned), ["sport", "feed_date"], "left_semi")
+    # The plan holds one row per sport and day of the requested range: its size is
+    # known on the driver from the range, whatever the size of the payload table.
+    ok = payloads.where(F.col("http_status") == 200).join(F.broadcast(planned), ["sport", "feed_date"], "left_semi")
     latest = ok.groupBy("sport", "feed_date").agg(F.max(F.struct("fetched_at", "payload_id")).alias("_l"))
     chosen = ok.join(
         latest.select("sport", "feed_date", F.col("_l.payload_id").alias("payload_id")),

@@ -11,7 +11,7 @@ from scoreline.operators.teams import alias_map, with_canonical
 from scoreline.plans.settle import resettle_and_publish
 from scoreline.schemas import RESULT_COLUMNS
 from scoreline.sources.feeds import read_game_json
-from scoreline.sources.results_table import replace_dates, same_row_count
+from scoreline.sources.results_table import replace_dates_in_place, same_row_count
 from scoreline.sources.store import TableStore
 
 RESULTS = "game_results"
@@ -88,7 +88,6 @@ def fix_result_dates(
     """Replace the listed dates of one sport with corrected games and resettle their forecasts."""
     forecasts = store.read(FORECASTS)
     fresh = corrected_games(batches, aliases, forecasts, sport, dates, load_time)
-    new_results = replace_dates(store.read(RESULTS), sport, dates, fresh)
-    store.publish(RESULTS, new_results)
+    replace_dates_in_place(store, sport, dates, fresh)
     resettle_and_publish(store, dates, compat)
     return store.read(RESULTS)

@@ -465,6 +465,5 @@ def replace_dates(
     fresh = repairs.corrected_games(
         t.game_batches, t.team_aliases, store.read(FORECASTS), sport, list(dates), _load_time(as_of)
     )
-    new_results = results_table.replace_dates(store.read(RESULTS), sport, list(dates), fresh)
-    store.publish(RESULTS, new_results)
+    results_table.replace_dates_in_place(store, sport, list(dates), fresh)
     return store.read(RESULTS)

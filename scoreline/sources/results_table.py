@@ -9,12 +9,10 @@ from scoreline.schemas import RESULT_COLUMNS, RESULT_DDL
 from scoreline.sources.store import TableStore
 
 RESULTS = "game_results"
-# Results are laid out in one folder per sport, rows sorted by game date inside
-# each file, so a date filter skips row groups by their min/max statistics.  A
-# folder per day would hold a handful of games each: many tiny files that cost
-# more to list and commit than to read.  Pass ("sport", "game_date") where daily
-# volumes are large.
-RESULT_PARTITIONS = ("sport",)
+# Results are partitioned by sport and game day, the unit of every load and
+# repair: a daily load adds one partition per sport and a date repair rewrites
+# or drops exactly the partitions of its dates.
+RESULT_PARTITIONS = ("sport", "game_date")
 
 
 def create_results_table(
@@ -47,7 +45,8 @@ def replace_dates(results: DataFrame, sport: str, dates, corrected: DataFrame) -
     """Results with every row of ``sport`` on the listed dates replaced by ``corrected``.
 
     Corrected rows for other sports or dates are ignored; a listed date with no
-    corrected row ends up empty.
+    corrected row ends up empty.  This is the logical result; see
+    :func:`replace_dates_in_place` for the partition-level write.
     """
     listed = [F.lit(d).cast("date") for d in dates]
     on_listed = (F.col("sport") == sport) & F.col("game_date").isin(listed)
@@ -56,6 +55,21 @@ def replace_dates(results: DataFrame, sport: str, dates, corrected: DataFrame) -
     return kept.select(*RESULT_COLUMNS).unionByName(fresh)
 
 
+def replace_dates_in_place(store: TableStore, sport: str, dates, corrected: DataFrame, name: str = RESULTS) -> None:
+    """Rewrite only the partitions of ``sport`` on ``dates``; drop those left without rows.
+
+    The table is first brought to the sport and date partitioned layout if it
+    is still an adopted folder, so the repair itself touches only its dates.
+    """
+    if store.partition_by(name) != RESULT_PARTITIONS or store.is_adopted(name):
+        store.publish(name, store.read(name), partition_by=RESULT_PARTITIONS)
+    listed = [F.lit(d).cast("date") for d in dates]
+    fresh = corrected.select(*RESULT_COLUMNS).where((F.col("sport") == sport) & F.col("game_date").isin(listed))
+    present = {str(r["game_date"]) for r in fresh.select("game_date").distinct().collect()}
+    emptied = [{"sport": sport, "game_date": str(d)} for d in dates if str(d) not in present]
+    store.replace_partitions(name, fresh, emptied)
+
+
 def add_column_if_absent(spark: SparkSession, store: TableStore, name: str = RESULTS) -> DataFrame:
     """Add a nullable ``game_id`` to an older results table; one row saying whether it did."""
     added = store.alter_add_column(name, "game_id", "string")

@@ -1,186 +1,222 @@
-"""Versioned Parquet tables with atomic publish and append-only segments.
-
-Plain Parquet folders have no transactions, so a table here is a small commit
-log (``<root>/<table>/_log``, itself Parquet) that lists the folders making up
-each version:
-
-* ``publish`` writes the new rows to a fresh folder, runs an optional check on
-  the staged rows, and only then appends a commit for the next version.  Until
-  that commit, and if the check fails, readers see the previous version in
-  full; nothing is ever removed first.
-* ``append`` writes a new segment folder and commits it to the current
-  version, so appended rows become visible all at once.
-* ``adopt`` registers an existing folder as version 0 without copying it; the
-  folder is only ever read.
-* ``alter_add_column`` commits a new schema over the same folders, a metadata
-  change with no data rewrite.
-
-Every folder the store writes is new, so an executor lost mid-write leaves at
-most an uncommitted folder that no reader sees.  The store assumes one writer
-per table at a time.
+"""Tables kept in the Spark catalog, replaced atomically and appended to safely.
+
+Plain Parquet folders have no transactions, so readers never read a folder
+directly.  Each table ``<db>.<name>`` is a catalog *view* over the external
+Parquet tables holding its current rows:
+
+* ``publish`` writes the new rows as a new external table in a fresh folder,
+  runs an optional check on the staged rows and only then replaces the view
+  (``CREATE OR REPLACE VIEW``, one catalog operation).  Until then, and if the
+  check fails, readers see the previous rows in full; nothing is removed first.
+* ``append`` inserts into the table's writable part through Spark's write
+  commit protocol, so appended rows appear at job commit, all at once; an
+  executor lost mid-write leaves only uncommitted task output.
+* ``adopt`` points the view at an existing folder without copying it; that
+  folder is only ever read, and appends go to a second table beside it.
+* ``alter_add_column`` is ``ALTER TABLE ... ADD COLUMNS``, a schema change
+  with no rewrite; old files read the new column as NULL.
+
+Partitioned tables use catalog partitions, so a repair can overwrite or drop
+single partitions (``replace_partitions``).  The store assumes one writer per
+table at a time.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
-LOG_DDL = "version bigint, path string, partition_by string, schema_json string, committed_at timestamp"
+PROP_VERSION = "scoreline.version"
+PROP_BASE = "scoreline.base"
+PROP_EXTRA = "scoreline.extra"
+PROP_PARTITIONS = "scoreline.partition_by"
 
 
 class CheckFailed(RuntimeError):
     """A staged version did not pass its check and was not published."""
 
 
+def _quote(path: str) -> str:
+    return path.replace("\\", "\\\\").replace("'", "\\'")
+
+
 class TableStore:
-    """Tables under one root folder, e.g. a folder under ``spark.checkpoint.dir``."""
+    """The tables of one catalog database whose files live under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.db = database or f"scoreline_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{_quote(self.root)}/_catalog'")
 
-    # --- commit log -----------------------------------------------------------------
+    # --- catalog state --------------------------------------------------------------
 
-    def _log_path(self, name: str) -> str:
-        return f"{self.root}/{name}/_log"
-
-    def _commits(self, name: str) -> list:
-        try:
-            return self.spark.read.schema(LOG_DDL).parquet(self._log_path(name)).collect()
-        except AnalysisException:
-            return []
-
-    def _commit(self, name: str, version: int, paths, partition_by, schema: StructType) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(version, p, ",".join(partition_by), schema.json(), now) for p in paths]
-        self.spark.createDataFrame(rows, LOG_DDL).coalesce(1).write.mode("append").parquet(self._log_path(name))
-
-    def _current(self, name: str):
-        commits = self._commits(name)
-        if not commits:
-            return None, []
-        version = max(c["version"] for c in commits)
-        return version, [c for c in commits if c["version"] == version]
+    def _view(self, name: str) -> str:
+        return f"{self.db}.{name}"
 
-    def version(self, name: str):
-        """Current version number, or None when the table does not exist."""
-        return self._current(name)[0]
+    def _props(self, name: str) -> dict:
+        if not self.exists(name):
+            return {}
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self._view(name)}").collect()
+        return {r["key"]: r["value"] for r in rows}
 
     def exists(self, name: str) -> bool:
-        return self.version(name) is not None
+        return self.spark.catalog.tableExists(self._view(name))
 
-    def schema(self, name: str) -> StructType:
-        _, current = self._current(name)
-        if not current:
-            raise KeyError(name)
-        return StructType.fromJson(json.loads(current[-1]["schema_json"]))
+    def version(self, name: str):
+        """Current version number, or None when the table does not exist."""
+        props = self._props(name)
+        return int(props[PROP_VERSION]) if props else None
 
     def partition_by(self, name: str) -> tuple:
-        _, current = self._current(name)
-        spec = current[-1]["partition_by"] if current else ""
+        spec = self._props(name).get(PROP_PARTITIONS, "")
         return tuple(c for c in spec.split(",") if c)
 
+    def schema(self, name: str) -> StructType:
+        return self.spark.table(self._view(name)).schema
+
+    def _parts(self, name: str) -> list[str]:
+        props = self._props(name)
+        return [t for t in (props.get(PROP_BASE), props.get(PROP_EXTRA)) if t]
+
+    def is_adopted(self, name: str) -> bool:
+        """Whether part of ``name`` is still a folder this store only reads."""
+        return any("__adopted_" in t for t in self._parts(name))
+
+    def _point(self, name: str, version: int, base: str, extra: str | None, columns, partition_by) -> None:
+        """Create or replace the view ``name`` over its backing tables, in ``columns`` order."""
+        cols = ", ".join(f"`{c}`" for c in columns)
+        body = " UNION ALL ".join(f"SELECT {cols} FROM {t}" for t in (base, extra) if t)
+        props = {
+            PROP_VERSION: str(version),
+            PROP_BASE: base,
+            PROP_EXTRA: extra or "",
+            PROP_PARTITIONS: ",".join(partition_by),
+        }
+        prop_sql = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._view(name)} TBLPROPERTIES ({prop_sql}) AS {body}")
+
     # --- reading --------------------------------------------------------------------
 
     def read(self, name: str) -> DataFrame:
-        """The rows of the current version, in the table's column order."""
-        version, current = self._current(name)
-        if version is None:
-            raise KeyError(f"table {name!r} does not exist under {self.root}")
-        schema = StructType.fromJson(json.loads(current[-1]["schema_json"]))
-        parts = [self._read_folder(c["path"], schema) for c in current if c["path"]]
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def _read_folder(self, path: str, schema: StructType) -> DataFrame:
-        # Reading with the table schema also covers an empty folder and files
-        # written before a column was added (the column reads as NULL).
-        df = self.spark.read.schema(schema).parquet(path)
-        return df.select(*[F.col(f.name) for f in schema.fields])
+        """The current rows of ``name``."""
+        if not self.exists(name):
+            raise KeyError(f"table {name!r} does not exist in {self.db}")
+        return self.spark.table(self._view(name))
 
     # --- writing --------------------------------------------------------------------
 
-    def _new_folder(self, name: str, kind: str) -> str:
-        return f"{self.root}/{name}/{kind}-{uuid.uuid4().hex[:16]}"
+    def _new_table(self, name: str, kind: str) -> tuple[str, str]:
+        tag = f"{kind}_{uuid.uuid4().hex[:12]}"
+        return f"{self.db}.{name}__{tag}", f"{self.root}/{name}/{tag}"
 
-    def _write(self, df: DataFrame, path: str, partition_by) -> None:
+    def _save(self, df: DataFrame, table: str, path: str, partition_by, mode: str = "errorifexists") -> None:
         writer = df
         if partition_by:
-            # One writer task per partition value keeps the file count per folder at one.
+            # One writer task per partition value: one file per partition and load.
             writer = df.repartition(*partition_by)
-        if "game_date" in df.columns and "game_date" not in partition_by:
+        elif "game_date" in df.columns:
             # Sorted files let date filters skip row groups by their statistics.
             writer = writer.sortWithinPartitions("game_date")
-        w = writer.write.mode("errorifexists")
+        w = writer.write.mode(mode).format("parquet").option("path", path)
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        w.saveAsTable(table)
 
     def adopt(self, name: str, path: str, schema: StructType, partition_by=()) -> None:
-        """Register an existing folder as version 0 of ``name`` (read-only, not copied)."""
+        """Make ``name`` read the existing folder ``path`` (read-only, not copied)."""
         if self.exists(name):
             raise ValueError(f"table {name!r} already exists")
-        self._commit(name, 0, [path], partition_by, schema)
+        table, _ = self._new_table(name, "adopted")
+        self.spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+        self._point(name, 0, table, None, schema.fieldNames(), partition_by)
 
     def create(self, name: str, df: DataFrame, partition_by=()) -> bool:
         """Create ``name`` from ``df`` if absent; returns whether it was created."""
         if self.exists(name):
             return False
-        path = self._new_folder(name, "v0")
-        self._write(df, path, partition_by)
-        self._commit(name, 0, [path], partition_by, df.schema)
+        table, path = self._new_table(name, "v0")
+        self._save(df, table, path, partition_by)
+        self._point(name, 0, table, None, df.columns, partition_by)
         return True
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to the current version as one new segment."""
-        version, current = self._current(name)
-        if version is None:
+        """Add rows to ``name``; they become visible when the write commits."""
+        props = self._props(name)
+        if not props:
             raise KeyError(name)
-        schema = StructType.fromJson(json.loads(current[-1]["schema_json"]))
-        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        columns = self.schema(name).fieldNames()
+        rows = df.select(*[F.col(c) for c in columns])
         partition_by = self.partition_by(name)
-        path = self._new_folder(name, f"v{version}-append")
-        self._write(rows, path, partition_by)
-        self._commit(name, version, [path], partition_by, schema)
+        base, extra = props[PROP_BASE], props.get(PROP_EXTRA) or None
+        writable = extra or (None if "__adopted_" in base else base)
+        if writable is not None:
+            target = self.spark.table(writable)
+            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
+            if partition_by:
+                rows = rows.repartition(*partition_by)
+            rows.write.insertInto(writable)
+            return
+        extra, path = self._new_table(name, f"v{props[PROP_VERSION]}_appends")
+        self._save(rows, extra, path, partition_by)
+        self._point(name, int(props[PROP_VERSION]), base, extra, columns, partition_by)
 
     def publish(self, name: str, df: DataFrame, check=None, partition_by=None) -> int:
         """Replace ``name`` with ``df``: stage, check, then switch readers to it.
 
-        ``check`` receives the staged rows (read back from the new folder) and
+        ``check`` receives the staged rows (read back from the new table) and
         must return True; otherwise :class:`CheckFailed` is raised and the
-        current version stays visible.  Returns the new version number.
+        current rows stay visible.  Returns the new version number.
         """
         version = self.version(name)
         next_version = 0 if version is None else version + 1
         if partition_by is None:
             partition_by = self.partition_by(name) if version is not None else ()
-        path = self._new_folder(name, f"v{next_version}")
-        self._write(df, path, partition_by)
-        staged = self._read_folder(path, df.schema)
+        table, path = self._new_table(name, f"v{next_version}")
+        self._save(df, table, path, partition_by)
+        staged = self.spark.table(table).select(*df.columns)
         if check is not None and not check(staged):
             raise CheckFailed(f"staged version {next_version} of {name!r} failed its check")
-        self._commit(name, next_version, [path], partition_by, df.schema)
+        self._point(name, next_version, table, None, df.columns, partition_by)
         return next_version
 
+    def replace_partitions(self, name: str, df: DataFrame, emptied: list[dict]) -> None:
+        """Overwrite the partitions ``df`` holds rows for and drop the ``emptied`` ones.
+
+        Only those partitions of the table's own (non-adopted) part are
+        rewritten; every other partition stays exactly as stored.
+        """
+        parts = [t for t in self._parts(name) if "__adopted_" not in t]
+        if len(parts) != 1 or not self.partition_by(name):
+            raise ValueError(f"{name!r} must be one partitioned table of this store")
+        table = parts[0]
+        target = self.spark.table(table)
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
+        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            rows.repartition(*self.partition_by(name)).write.mode("overwrite").insertInto(table)
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        for spec in emptied:
+            cond = ", ".join(f"{k} = '{v}'" for k, v in spec.items())
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({cond})")
+        self.spark.catalog.refreshTable(table)
+
     def alter_add_column(self, name: str, column: str, kind: str = "string") -> bool:
-        """Add a nullable column if absent (metadata only); returns whether it was added."""
-        version, current = self._current(name)
-        if version is None:
+        """Add a nullable column if absent (schema only); returns whether it was added."""
+        props = self._props(name)
+        if not props:
             raise KeyError(name)
-        schema = StructType.fromJson(json.loads(current[-1]["schema_json"]))
-        if column in schema.fieldNames():
+        if column in self.schema(name).fieldNames():
             return False
-        probe = self.spark.createDataFrame([], f"`{column}` {kind}").schema.fields[0]
-        new_schema = StructType(schema.fields + [probe])
-        self._commit(name, version + 1, [c["path"] for c in current], self.partition_by(name), new_schema)
+        for table in self._parts(name):
+            if column not in self.spark.table(table).columns:
+                self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS (`{column}` {kind})")
+        columns = [*self.schema(name).fieldNames(), column]
+        base, extra = props[PROP_BASE], props.get(PROP_EXTRA) or None
+        self._point(name, int(props[PROP_VERSION]) + 1, base, extra, columns, self.partition_by(name))
         return True

@@ -101,15 +101,21 @@ def conform(df: DataFrame, table: str, keep_extra: bool = True) -> DataFrame:
     """Cast the known columns of ``table`` and keep unknown ones after them.
 
     Missing known columns are added as NULL, which is how an older results table
-    without ``game_id`` reads.  ``game_date`` stored as text is parsed.
+    without ``game_id`` reads.  ``game_date`` stored as text is parsed.  Columns
+    that already have the expected type are passed through untouched, so a
+    conforming file reads with a plain projection.
     """
     known = TABLE_COLUMNS[table]
-    present = set(df.columns)
+    present = dict(df.dtypes)
+    if [tuple(t) for t in df.dtypes[: len(known)]] == [tuple(k) for k in known]:
+        return df
     cols = []
     for name, kind in known:
         if name not in present:
             cols.append(F.lit(None).cast(kind).alias(name))
-        elif kind == "date" and dict(df.dtypes)[name] == "string":
+        elif present[name] == kind:
+            cols.append(F.col(name))
+        elif kind == "date" and present[name] == "string":
             cols.append(F.try_to_date(F.col(name), "yyyy-M-d").alias(name))
         else:
             cols.append(F.col(name).cast(kind).alias(name))
