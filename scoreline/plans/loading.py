@@ -24,10 +24,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.operators.calendar import sport_days
+from scoreline.operators.calendar import catch_up_dates, sport_days
+from scoreline.operators.coverage import settlement_coverage
 from scoreline.operators.extract import extract_all_games, finished
 from scoreline.operators.matching import stored_canonical_keys, with_matched_id
 from scoreline.operators.quality import gate_batches, parse_text_responses, with_validation
+from scoreline.operators.reports import sport_freshness
 from scoreline.operators.teams import alias_map, with_canonical, with_official
 from scoreline.plans.settle import SettlementReport, settle_and_publish
 from scoreline.schemas import RESULT_COLUMNS, SPORTS
@@ -46,6 +48,7 @@ class LoadResult:
     dispositions: DataFrame
     inserted: int
     settlement: SettlementReport | None
+    reports: dict | None = None
 
 
 def dispositions(
@@ -265,13 +268,17 @@ def catch_up(
     dry_run: bool = False,
 ) -> LoadResult:
     """Per sport, load the days after its last stored game up to ``end`` (at most ``as_of - 1``)."""
-    from scoreline.operators.calendar import catch_up_dates
-
     planned = catch_up_dates(spark, store.read(RESULTS), sports, as_of, end)
     planned = _materialise(spark, planned, run_folder, "planned") if not dry_run else planned
-    return load_feed_days(
+    result = load_feed_days(
         spark, store, payloads, roster, aliases, planned, run_folder, load_time, dry_run=dry_run
     )
+    # The state after the run: how much of the forecasts is settled, how current each sport is.
+    result.reports = {
+        "settlement_coverage": settlement_coverage(store.read(FORECASTS)),
+        "sport_freshness": sport_freshness(store.read(RESULTS)),
+    }
+    return result
 
 
 # --- uploaded JSON files ----------------------------------------------------------------------
