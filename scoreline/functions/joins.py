@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables (aliases, rosters, calendars) are broadcast only below this row count.
-DIMENSION_BROADCAST_ROWS = 200_000
+# Game-grain sides (one row per game id) are broadcast only up to this many rows;
+# a row of them is a few dozen bytes, so the bound keeps a broadcast near 10 MB.
+GAME_BROADCAST_ROWS = 200_000
 
 
-def bounded(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+def bounded(df: DataFrame, rows_of: DataFrame | None = None, max_rows: int = GAME_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
 
-    The count stops after ``max_rows + 1`` rows, so the check is cheap even when
-    the table turns out to be large; a large table is returned unmarked and the
-    join falls back to a shuffle join that adaptive execution may still convert.
+    ``rows_of`` may name a cheaper DataFrame that has at least as many rows as
+    ``df`` (its input before an aggregation, say); counting it proves the same
+    bound without running the aggregation.  The count stops after
+    ``max_rows + 1`` rows, so the check stays cheap when the input is large; a
+    large side is returned unmarked and the join shuffles, with adaptive
+    execution splitting skewed partitions.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if rows_of is None else rows_of
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

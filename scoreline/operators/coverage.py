@@ -24,7 +24,8 @@ def result_ids(results: DataFrame) -> DataFrame:
 
 
 def _with_results(forecasts: DataFrame, results: DataFrame) -> DataFrame:
-    return forecasts.join(bounded(result_ids(results)), "game_id", "left_semi")
+    ids = bounded(result_ids(results), rows_of=results.where(F.col("game_id").isNotNull()).select("game_id"))
+    return forecasts.join(ids, "game_id", "left_semi")
 
 
 def pending_settlement(forecasts: DataFrame, results: DataFrame, mode: str = "full") -> DataFrame:

@@ -8,7 +8,7 @@ join itself runs between two game-grain tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions.expressions import ticker_date
@@ -17,12 +17,8 @@ from scoreline.operators.teams import alias_map, with_canonical
 MATCH_KEY = ("sport", "game_date", "team_away", "team_home")
 
 
-def forecast_game_index(forecasts: DataFrame, aliases: DataFrame, on_date=None) -> DataFrame:
-    """Distinct (sport, game_id, ticker date, canonical away, canonical home) of forecasts.
-
-    ``candidates`` counts the distinct ids that share the row's match key; more
-    than one means the forecasts disagree about which id a game has.
-    """
+def _index_rows(forecasts: DataFrame, aliases: DataFrame, on_date=None) -> DataFrame:
+    """Distinct (sport, game_id, ticker date, canonical away, canonical home) of forecasts."""
     games = (
         forecasts.select(
             "sport",
@@ -36,26 +32,36 @@ def forecast_game_index(forecasts: DataFrame, aliases: DataFrame, on_date=None)
     )
     if on_date is not None:
         games = games.where(F.col("game_date") == F.lit(on_date).cast("date"))
-    # Distinct on raw names first: the alias join then runs on game grain only.
+    # Distinct on raw names first (partial aggregation on the map side): the alias
+    # joins then run on game grain only, however many markets a game has.
     games = games.distinct()
     amap = alias_map(aliases)
     games = with_canonical(games, "team_away", "_away", amap)
     games = with_canonical(games, "team_home", "_home", amap)
-    index = games.select(
+    return games.select(
         "sport", "game_id", "game_date", F.col("_away").alias("team_away"), F.col("_home").alias("team_home")
     ).distinct()
-    counts = index.groupBy(*MATCH_KEY).agg(F.count_distinct("game_id").alias("candidates"))
-    return index.join(counts, list(MATCH_KEY), "inner").select(
-        "sport", "game_id", "game_date", "team_away", "team_home", "candidates"
+
+
+def forecast_game_index(forecasts: DataFrame, aliases: DataFrame, on_date=None) -> DataFrame:
+    """Distinct (sport, game_id, ticker date, canonical away, canonical home) of forecasts.
+
+    ``candidates`` counts the distinct ids that share the row's match key; more
+    than one means the forecasts disagree about which id a game has.  Rows are
+    distinct, so counting rows per match key counts ids.
+    """
+    per_key = Window.partitionBy(*MATCH_KEY)
+    return _index_rows(forecasts, aliases, on_date).withColumn(
+        "candidates", F.count(F.lit(1)).over(per_key)
     )
 
 
 def id_by_match_key(forecasts: DataFrame, aliases: DataFrame, on_date=None) -> DataFrame:
     """One row per match key: the least game id and the number of distinct ids."""
     return (
-        forecast_game_index(forecasts, aliases, on_date)
+        _index_rows(forecasts, aliases, on_date)
         .groupBy(*MATCH_KEY)
-        .agg(F.min("game_id").alias("matched_id"), F.count_distinct("game_id").alias("candidates"))
+        .agg(F.min("game_id").alias("matched_id"), F.count(F.lit(1)).alias("candidates"))
     )
 
 

@@ -46,7 +46,8 @@ def result_by_game(results: DataFrame) -> DataFrame:
 
 def with_result(forecasts: DataFrame, results: DataFrame) -> DataFrame:
     """Forecast rows with their game's result columns (NULL when there is none)."""
-    res = bounded(result_by_game(results))
+    # At most one row per stored result with an id: counting those bounds the side.
+    res = bounded(result_by_game(results), rows_of=results.where(F.col("game_id").isNotNull()).select("game_id"))
     joined = forecasts.join(res, forecasts["game_id"] == res["_res_game_id"], "left").drop("_res_game_id")
     return joined.withColumn(HAS_RESULT, F.coalesce(F.col(HAS_RESULT), F.lit(False)))
 
@@ -125,6 +126,29 @@ def settle_with_result(
     return joined.select(*base, *[settled[c].alias(c) for c in SETTLED_COLUMNS], *helpers)
 
 
+def settlement_delta(forecasts: DataFrame, results: DataFrame, compat: bool = False) -> DataFrame:
+    """One row: forecast ``rows``, ``pending_rows`` and the settled cells a settlement would fill.
+
+    Pending rows have a result but lack scores or a grade (the count the
+    settlement job checks first).  ``filled_cells`` counts stored NULLs that
+    would get a value, so a job can skip the rewrite when it is 0.  One pass
+    over the forecasts.
+    """
+    joined = with_result(forecasts, results)
+    values = computed_settlement(compat)
+    missing = (
+        F.col("actual_team_away_points").isNull()
+        | F.col("model_bet_correct").isNull()
+        | F.col("market_bet_correct").isNull()
+    )
+    filled = sum((F.col(c).isNull() & values[c].isNotNull()).cast("long") for c in SETTLED_COLUMNS)
+    return joined.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(HAS_RESULT) & missing).alias("pending_rows"),
+        F.coalesce(F.sum(filled), F.lit(0)).cast("long").alias("filled_cells"),
+    )
+
+
 def settle_forecasts(forecasts: DataFrame, results: DataFrame, compat: bool = False) -> DataFrame:
     """Every forecast row with the seven settled columns filled and moved to the end."""
     out = settle_with_result(forecasts, results, compat)

@@ -1,10 +1,10 @@
 """The settlement job: settle forecasts and republish them in place.
 
-Steps: count pending rows and stop at zero; stage the settled forecasts as a
-new version; compare non-NULL counts of the settled columns with the current
-version (settlement only fills NULLs, so equal counts mean nothing changed)
-and publish only when something changed; report settlement coverage after.
-One pass over the forecasts computes the join; the check reads seven columns.
+Steps: one pass over the forecasts counts the pending rows and the settled
+cells a settlement would fill; the job stops when either is zero, so an
+unchanged table is never rewritten.  Otherwise the settled forecasts are
+staged as a new version, checked to keep the row count, and published; the
+settlement coverage of the new state is reported.
 """
 
 from __future__ import annotations
@@ -12,12 +12,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from scoreline.operators.coverage import pending_settlement, settlement_coverage
-from scoreline.operators.settlement import resettle_dates, settle_forecasts
-from scoreline.schemas import SETTLED_COLUMNS
-from scoreline.sources.store import CheckFailed, TableStore
+from scoreline.operators.coverage import settlement_coverage
+from scoreline.operators.settlement import resettle_dates, settle_forecasts, settlement_delta
+from scoreline.sources.store import TableStore
 
 FORECASTS = "forecasts"
 RESULTS = "game_results"
@@ -31,36 +29,19 @@ class SettlementReport:
     coverage: DataFrame
 
 
-def _non_null_counts(df: DataFrame) -> dict:
-    row = df.agg(*[F.count(F.col(c)).alias(c) for c in SETTLED_COLUMNS]).first()
-    return {c: int(row[c] or 0) for c in SETTLED_COLUMNS}
-
-
 def settle_and_publish(store: TableStore, compat: bool = False) -> SettlementReport:
     """Settle the store's forecasts against its results and republish them if anything changed."""
     forecasts = store.read(FORECASTS)
     results = store.read(RESULTS)
-    pending = pending_settlement(forecasts, results).first()["pending_rows"]
-    if not pending:
-        return SettlementReport(0, 0, None, settlement_coverage(store.read(FORECASTS)))
-    before = _non_null_counts(forecasts)
-    expected_rows = forecasts.count()
+    delta = settlement_delta(forecasts, results, compat).first()
+    pending, filled = int(delta["pending_rows"]), int(delta["filled_cells"])
+    if pending == 0 or filled == 0:
+        # Nothing is pending, or nothing pending can be filled yet: no rewrite.
+        return SettlementReport(pending, 0, None, settlement_coverage(forecasts))
     settled = settle_forecasts(forecasts, results, compat)
-    delta = {}
-
-    def check(staged: DataFrame) -> bool:
-        after = _non_null_counts(staged)
-        delta["filled"] = sum(after[c] - before[c] for c in SETTLED_COLUMNS)
-        return staged.count() == expected_rows and delta["filled"] > 0
-
-    try:
-        version = store.publish(FORECASTS, settled, check=check)
-    except CheckFailed:
-        if delta.get("filled", 0) == 0:
-            # Nothing would change: the current version stays as it is.
-            return SettlementReport(int(pending), 0, None, settlement_coverage(store.read(FORECASTS)))
-        raise
-    return SettlementReport(int(pending), delta["filled"], version, settlement_coverage(store.read(FORECASTS)))
+    expected_rows = int(delta["rows"])
+    version = store.publish(FORECASTS, settled, check=lambda staged: staged.count() == expected_rows)
+    return SettlementReport(pending, filled, version, settlement_coverage(store.read(FORECASTS)))
 
 
 def resettle_and_publish(store: TableStore, dates, compat: bool = False) -> int:
