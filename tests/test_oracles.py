@@ -28,6 +28,11 @@ ORDERED = {
     "games_by_date": ["home_team", "away_team"],
     "id_status_by_date": ["game_date", "home_team", "away_team"],
     "match_report": ["game_date", "home_team", "away_team", "inserted_at"],
+    "load_game_files": ["batch_id"],
+    "append_results": ["batch_id", "position"],
+    "backfill": ["sport", "feed_date"],
+    "daily_update": ["sport", "feed_date"],
+    "catch_up": ["sport", "feed_date"],
 }
 
 
