@@ -99,3 +99,58 @@ def test_drop_stored_games(spark, request, folder):
     want = {order: (key in stored, first[key] == order) for order, key in valid}
     got = {(r.batch_id, r.position): (r.stored, r.first_in_batch) for r in runs.drop_stored_games(spark, data_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_load_text_responses_counts(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    as_of = dt.date(2025, 7, 1)
+    parsed = brute.parsed_responses(data_dir)
+    failing = {}
+    for _rid, sport, fd, _pos, rec, err in parsed:
+        if err is None:
+            failing[(sport, fd)] = failing.get((sport, fd), False) or brute.gate_fails(sport, rec)
+    answered = {r.response_id: r.answered_at for r in brute.table(data_dir, "feed_responses").itertuples()}
+    amap = brute.alias_map(data_dir)
+
+    def canon(name):
+        return amap.get(name, name)
+
+    stored = {
+        (r.sport, r.game_date, canon(r.home_team), canon(r.away_team))
+        for r in brute.table(data_dir, "game_results").itertuples()
+    }
+    candidates = []
+    for rid, sport, fd, pos, rec, err in parsed:
+        if err is not None or failing.get((sport, fd), True) or fd >= as_of:
+            continue
+        status = rec.get("game_status") if isinstance(rec, dict) else None
+        if not (isinstance(status, str) and status.upper() == "FINAL"):
+            continue
+        candidates.append(((answered[rid], rid, pos), sport, rec))
+    seen = set()
+    counts = {}
+    for order, sport, rec in sorted(candidates, key=lambda c: c[0]):
+        rid = order[1]
+        n, ins, skip, errs = counts.get(rid, (0, 0, 0, 0))
+        if brute.rejection(rec) is not None:
+            counts[rid] = (n + 1, ins, skip, errs + 1)
+            continue
+        key = (sport, brute.parse_date(rec["game_date"]), canon(rec["home_team"]), canon(rec["away_team"]))
+        if key in stored or key in seen:
+            counts[rid] = (n + 1, ins, skip + 1, errs)
+        else:
+            seen.add(key)
+            counts[rid] = (n + 1, ins + 1, skip, errs)
+    want = {}
+    for r in brute.table(data_dir, "feed_responses").itertuples():
+        no_json = any(p[0] == r.response_id and p[5] == "no_json" for p in parsed)
+        gate_failed = failing.get((r.sport, r.feed_date), False)
+        n, ins, skip, errs = counts.get(r.response_id, (0, 0, 0, 0))
+        status = "failed" if no_json or gate_failed else ("empty" if n == 0 else "loaded")
+        want[r.response_id] = (n, ins, skip, errs, status)
+    got = {
+        r.response_id: (r.records, r.inserted, r.skipped, r.errors, r.status)
+        for r in runs.load_text_responses(spark, data_dir).collect()
+    }
+    assert got == want
