@@ -154,3 +154,26 @@ def test_load_text_responses_counts(spark, request, folder):
         for r in runs.load_text_responses(spark, data_dir).collect()
     }
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_write_game_json_round_trip(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    docs = runs.write_game_json(spark, data_dir).collect()
+    results = brute.table(data_dir, "game_results")
+    assert len(docs) == len(results.groupby(["sport", "game_date"]))
+    got = Counter()
+    for d in docs:
+        records = json.loads(d.json)
+        order = [(r["home_team"], r["away_team"]) for r in records]
+        assert order == sorted(order)
+        for r in records:
+            assert r["game_date"] == d.game_date.isoformat()
+            got[(d.sport, r["game_date"], r["home_team"], r["away_team"], r["home_score"], r["away_score"],
+                 r["points_total"], r["location"], r["game_id"])] += 1
+    want = Counter(
+        (r.sport, r.game_date.isoformat(), r.home_team, r.away_team, r.home_score, r.away_score, r.points_total,
+         r.location, r.game_id)
+        for r in results.itertuples()
+    )
+    assert got == want
