@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scoreline.functions.expressions import ticker_date
 from scoreline.operators.teams import alias_map, with_canonical
+from scoreline.session import materialize
 
 MATCH_KEY = ("sport", "game_date", "team_away", "team_home")
 
@@ -120,11 +121,11 @@ def attach_game_ids(results: DataFrame, forecasts: DataFrame, aliases: DataFrame
     """Give every stored result the id its forecasts use, or NULL, with match tallies.
 
     Any id the row had is replaced.  ``matched_total`` and ``unmatched_total``
-    repeat the table-wide counts on every row; they are one global aggregate,
-    fetched as two numbers and added as literals.
+    repeat the table-wide counts on every row: the matched rows are
+    materialised once, the two counts read from them and added as literals.
     """
     matched = with_matched_id(results, forecasts, aliases)
-    out = matched.select(*RESULT_OUT, F.col("matched_id").alias("game_id"), "candidates")
+    out = materialize(matched.select(*RESULT_OUT, F.col("matched_id").alias("game_id"), "candidates"))
     tally = out.agg(
         F.count(F.col("game_id")).alias("matched_total"),
         F.count_if(F.col("game_id").isNull()).alias("unmatched_total"),
@@ -160,6 +161,7 @@ def match_report(
         F.col("matched_id").alias("proposed_id"),
         F.when(F.col("matched_id").isNotNull(), "MATCHED").otherwise("NO MATCH").alias("status"),
     )
+    labelled = materialize(labelled)
     tally = labelled.groupBy("status").agg(F.count(F.lit(1)).alias("status_count"))
     return labelled.join(F.broadcast(tally), "status").select(
         "sport", "game_date", "home_team", "away_team", "inserted_at", "game_id", "proposed_id", "status",

@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the operators, as independent statements of their results.
+"""Plain SQL kept beside the operators, as independent statements of their results.
 
 Each ``<name>.sql`` file next to an operator module states in plain SQL (the
 DuckDB dialect, over views named like the tables) what the query of that name
@@ -37,7 +37,7 @@ def expand(sql: str, fragments: dict[str, str] | None = None) -> str:
 
 
 def oracle_sql() -> dict[str, str]:
-    """Every reference statement in the package, keyed by the query it describes."""
+    """Every SQL statement in the package, keyed by the query it describes."""
     fragments = _fragments()
     out = {}
     for path in sorted(PACKAGE_ROOT.rglob("*.sql")):

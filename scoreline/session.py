@@ -39,7 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     The setting is read from the session; jobs keep their staging tables there
     because a machine-local folder would not survive the loss of an executor.
     Only a single-machine (``local``) session without the setting gets a fresh
-    folder of its own; a cluster session without it is an error.
+    folder of its own; a cluster session without it is an error.  The folder
+    is also made the context's checkpoint folder, for ``DataFrame.checkpoint``.
     """
     root = _configured_root(spark)
     if not root:
@@ -47,11 +48,22 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         root = tempfile.mkdtemp(prefix="scoreline-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/scoreline-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the session's checkpoint folder and return a DataFrame reading it.
+
+    Used where a result feeds both a table-wide tally and its own rows: the
+    plan runs once, and the lineage is cut, so a lost executor recomputes from
+    the checkpoint rather than from the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

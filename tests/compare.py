@@ -1,4 +1,4 @@
-"""Run a reference statement on DuckDB and compare it with a Spark DataFrame."""
+"""Run an SQL statement on DuckDB and compare it with a Spark DataFrame."""
 
 from __future__ import annotations
 
@@ -75,4 +75,4 @@ def _diff(a, b):
     ca, cb = Counter(map(_key, a)), Counter(map(_key, b))
     only_a = list((ca - cb).elements())[:5]
     only_b = list((cb - ca).elements())[:5]
-    return f"{len(a)} spark rows vs {len(b)} reference rows; spark only {only_a}; reference only {only_b}"
+    return f"{len(a)} spark rows vs {len(b)} SQL rows; spark only {only_a}; SQL only {only_b}"

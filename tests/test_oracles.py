@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns what that SQL returns, on two data folders."""
+"""Every query that has an SQL statement returns what that SQL returns, on two data folders."""
 
 import pytest
 
@@ -38,7 +38,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, name):
+def test_matches_sql_statement(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     df = getattr(runs, name)(spark, data_dir)
     assert_same(df, duck(data_dir), ORACLES[name], order_by=ORDERED.get(name))
