@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 GAME_BROADCAST_ROWS = 200_000
 
 
-def bounded(df: DataFrame, rows_of: DataFrame | None = None, max_rows: int = GAME_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
+def bounded(df: DataFrame, rows_of: DataFrame | None = None, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows (default ``GAME_BROADCAST_ROWS``).
 
     ``rows_of`` may name a cheaper DataFrame that has at least as many rows as
     ``df`` (its input before an aggregation, say); counting it proves the same
@@ -20,6 +20,7 @@ def bounded(df: DataFrame, rows_of: DataFrame | None = None, max_rows: int = GAM
     large side is returned unmarked and the join shuffles, with adaptive
     execution splitting skewed partitions.
     """
+    max_rows = GAME_BROADCAST_ROWS if max_rows is None else max_rows
     probe = df if rows_of is None else rows_of
     if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

@@ -12,6 +12,7 @@ from scoreline.plans.settle import resettle_and_publish
 from scoreline.schemas import RESULT_COLUMNS
 from scoreline.sources.feeds import read_game_json
 from scoreline.sources.results_table import replace_dates_in_place, same_row_count
+from scoreline.session import materialize
 from scoreline.sources.store import TableStore
 
 RESULTS = "game_results"
@@ -36,18 +37,33 @@ def repair_game_ids(store: TableStore, aliases: DataFrame, mode: str = "rebuild"
         new = merge_game_ids(results, forecasts, aliases).drop("changed")
     else:
         new = fill_game_ids(results, forecasts, aliases, on_date)
-    # The operators keep every other column, so a row changed exactly when its id
-    # differs from the stored one; the results table is small next to forecasts.
-    old_key = [c for c in RESULT_COLUMNS if c != "game_id"]
-    before = results.groupBy(*old_key, "game_id").count()
-    after = new.groupBy(*old_key, "game_id").count()
-    cond = [before[c].eqNullSafe(after[c]) for c in old_key + ["game_id"]]
-    same = before.join(after, cond, "inner").agg(
-        F.sum(F.least(before["count"], after["count"])).alias("same")
-    ).first()["same"]
-    expected = results.count()
-    store.publish(RESULTS, new.select(*RESULT_COLUMNS), check=same_row_count(expected))
-    return store.read(RESULTS), int(expected - (same or 0))
+    new = materialize(new.select(*RESULT_COLUMNS))
+    changed = changed_rows(results, new)
+    publish_results(store, new)
+    return store.read(RESULTS), changed
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> int:
+    """Rows of ``after`` that differ from ``before``, comparing them as multisets.
+
+    The repairs keep every column but the id, so a row changed exactly when its
+    id differs from the stored one; results are game grain, small next to the
+    forecasts.
+    """
+    cols = list(RESULT_COLUMNS)
+    old = before.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).select(
+        *[F.col(c).alias(f"_o_{c}") for c in cols], F.col("_n").alias("_o_n")
+    )
+    new = after.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    cond = [F.col(f"_o_{c}").eqNullSafe(F.col(c)) for c in cols]
+    same = old.join(new, cond, "inner").agg(F.sum(F.least("_o_n", "_n")).alias("same")).first()["same"]
+    return int(after.count() - (same or 0))
+
+
+def publish_results(store: TableStore, rows: DataFrame) -> int:
+    """Republish the results table with ``rows``, checked to keep the row count."""
+    expected = store.read(RESULTS).count()
+    return store.publish(RESULTS, rows.select(*RESULT_COLUMNS), check=same_row_count(expected))
 
 
 def corrected_games(batches: DataFrame, aliases: DataFrame, forecasts: DataFrame, sport: str, dates, load_time):

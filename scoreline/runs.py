@@ -29,7 +29,7 @@ from scoreline.operators import (
 from scoreline.plans import loading, repairs
 from scoreline.plans import settle as settle_plan
 from scoreline.schemas import RESULT_COLUMNS
-from scoreline.session import new_run_folder
+from scoreline.session import materialize, new_run_folder
 from scoreline.sources import feeds, results_table
 from scoreline.sources.results_table import RESULT_PARTITIONS
 from scoreline.sources.store import TableStore
@@ -64,18 +64,26 @@ def match_report(spark: SparkSession, data_dir: str, start="2025-01-01", mode: s
 
 
 def rebuild_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return matching.rebuild_game_ids(t.game_results, t.forecasts, t.team_aliases)
+    """Recompute every stored id and republish the results."""
+    store = snapshot_store(spark, data_dir, "rebuild")
+    rows, _changed = repairs.repair_game_ids(store, Tables(spark, data_dir).team_aliases, "rebuild")
+    return rows
 
 
 def merge_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite matched ids, keep the others, republish; rows carry a ``changed`` flag."""
+    store = snapshot_store(spark, data_dir, "merge")
     t = Tables(spark, data_dir)
-    return matching.merge_game_ids(t.game_results, t.forecasts, t.team_aliases)
+    merged = materialize(matching.merge_game_ids(store.read(RESULTS), store.read(FORECASTS), t.team_aliases))
+    repairs.publish_results(store, merged.drop("changed"))
+    return merged
 
 
 def fill_game_ids(spark: SparkSession, data_dir: str, on_date="2025-02-09") -> DataFrame:
-    t = Tables(spark, data_dir)
-    return matching.fill_game_ids(t.game_results, t.forecasts, t.team_aliases, on_date)
+    """Fill missing ids of one date from that date's forecasts and republish the results."""
+    store = snapshot_store(spark, data_dir, "fill")
+    rows, _changed = repairs.repair_game_ids(store, Tables(spark, data_dir).team_aliases, "fill", on_date)
+    return rows
 
 
 def resolve_team_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Jobs that write: loads, settlement, publishing and repairs, checked by their properties."""
 
+import contextlib
 import datetime as dt
+import io
 import tempfile
 import uuid
 
@@ -235,3 +237,25 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, sf_dir):
     empty = spark.createDataFrame([], RESULT_DDL)
     batch = ingest.new_games(t.feed_payloads, empty, t.team_roster, t.team_aliases, t.forecasts, LOAD_TIME)
     assert first == _multiset(batch, [c for c in RESULT_COLUMNS if c != "inserted_at"])
+
+
+def test_settlement_without_broadcast_matches(spark, sf_dir, monkeypatch):
+    """Above the broadcast bound the settlement join shuffles; its result is the same."""
+    from scoreline.functions import joins
+
+    t = Tables(spark, sf_dir)
+    cols = ["forecast_id", *SETTLED_COLUMNS]
+    broadcast = _multiset(settlement.settle_forecasts(t.forecasts, t.game_results), cols)
+    monkeypatch.setattr(joins, "GAME_BROADCAST_ROWS", 0)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = settlement.settle_forecasts(t.forecasts, t.game_results)
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            shuffled.explain()
+        plan = buf.getvalue()
+        assert "BroadcastHashJoin" not in plan
+        assert _multiset(shuffled, cols) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
