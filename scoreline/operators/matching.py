@@ -12,14 +12,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions.expressions import ticker_date
+from scoreline.functions.joins import bounded
 from scoreline.operators.teams import alias_map, with_canonical
 from scoreline.session import materialize
 
 MATCH_KEY = ("sport", "game_date", "team_away", "team_home")
 
 
-def _index_rows(forecasts: DataFrame, aliases: DataFrame, on_date=None) -> DataFrame:
-    """Distinct (sport, game_id, ticker date, canonical away, canonical home) of forecasts."""
+def _index_rows(forecasts: DataFrame, aliases: DataFrame, on_date=None, dates: DataFrame | None = None) -> DataFrame:
+    """Distinct (sport, game_id, ticker date, canonical away, canonical home) of forecasts.
+
+    ``dates`` (a one-column ``game_date`` DataFrame) limits the index to those
+    days before anything is shuffled, so a load of a few days aggregates only
+    their games however long the forecast history is.
+    """
     games = (
         forecasts.select(
             "sport",
@@ -33,6 +39,8 @@ def _index_rows(forecasts: DataFrame, aliases: DataFrame, on_date=None) -> DataF
     )
     if on_date is not None:
         games = games.where(F.col("game_date") == F.lit(on_date).cast("date"))
+    if dates is not None:
+        games = games.join(bounded(dates.select("game_date").distinct()), "game_date", "left_semi")
     # Distinct on raw names first (partial aggregation on the map side): the alias
     # joins then run on game grain only, however many markets a game has.
     games = games.distinct()
@@ -57,10 +65,10 @@ def forecast_game_index(forecasts: DataFrame, aliases: DataFrame, on_date=None)
     )
 
 
-def id_by_match_key(forecasts: DataFrame, aliases: DataFrame, on_date=None) -> DataFrame:
+def id_by_match_key(forecasts: DataFrame, aliases: DataFrame, on_date=None, dates=None) -> DataFrame:
     """One row per match key: the least game id and the number of distinct ids."""
     return (
-        _index_rows(forecasts, aliases, on_date)
+        _index_rows(forecasts, aliases, on_date, dates)
         .groupBy(*MATCH_KEY)
         .agg(F.min("game_id").alias("matched_id"), F.count(F.lit(1)).alias("candidates"))
     )
@@ -73,13 +81,16 @@ def with_matched_id(
     home_col: str = "home_team",
     away_col: str = "away_team",
     on_date=None,
+    own_dates: bool = False,
 ) -> DataFrame:
     """Add ``matched_id`` and ``candidates`` to any game-grain DataFrame.
 
     The game's names are canonicalised for the lookup only; its own columns are
     returned unchanged.  Row count is unchanged (left join on a unique key).
+    With ``own_dates`` the forecast index is built for the games' dates only,
+    which is what a load of a few days needs.
     """
-    keys = id_by_match_key(forecasts, aliases, on_date)
+    keys = id_by_match_key(forecasts, aliases, on_date, games.select("game_date") if own_dates else None)
     amap = alias_map(aliases)
     g = with_canonical(games, home_col, "_m_home", amap)
     g = with_canonical(g, away_col, "_m_away", amap)

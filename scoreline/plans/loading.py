@@ -33,6 +33,7 @@ from scoreline.operators.reports import sport_freshness
 from scoreline.operators.teams import alias_map, with_canonical, with_official
 from scoreline.plans.settle import SettlementReport, settle_and_publish
 from scoreline.schemas import RESULT_COLUMNS, SPORTS
+from scoreline.session import materialize
 from scoreline.sources.feeds import read_game_json
 from scoreline.sources.store import TableStore
 
@@ -68,6 +69,9 @@ def dispositions(
     amap = alias_map(aliases)
     rows = with_canonical(candidates, "home_team", "_c_home", amap)
     rows = with_canonical(rows, "away_team", "_c_away", amap)
+    # Parsing and checking run once: the branches below (stored keys, first
+    # record per key, game ids for the records' dates) all read this copy.
+    rows = materialize(rows)
     key = ["sport", "game_date", "_c_home", "_c_away"]
     valid = F.col("reason").isNull()
     stored_keys = stored_canonical_keys(stored, aliases)
@@ -85,7 +89,7 @@ def dispositions(
         skip = F.lit(False)
     disposition = F.when(~valid, "error").when(skip, "skipped").otherwise("inserted")
     rows = rows.withColumn("disposition", disposition).drop("_stored", "_first")
-    matched = with_matched_id(rows, forecasts, aliases)
+    matched = with_matched_id(rows, forecasts, aliases, own_dates=True)
     return matched.withColumn("game_id", F.when(valid, F.col("matched_id"))).drop(
         "matched_id", "candidates", "_c_home", "_c_away"
     )

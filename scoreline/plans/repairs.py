@@ -94,7 +94,7 @@ def corrected_games(batches: DataFrame, aliases: DataFrame, forecasts: DataFrame
         F.col("_f.location").alias("location"),
         F.lit(load_time).cast("timestamp").alias("inserted_at"),
     )
-    matched = with_matched_id(games, forecasts, aliases)
+    matched = with_matched_id(games, forecasts, aliases, own_dates=True)
     return matched.select(*[c for c in RESULT_COLUMNS if c != "game_id"], F.col("matched_id").alias("game_id"))
 
 

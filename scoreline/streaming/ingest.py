@@ -60,7 +60,7 @@ def new_games(
         F.col("_g.location").alias("location"),
         F.lit(load_time).cast("timestamp").alias("inserted_at"),
     )
-    matched = with_matched_id(fresh, forecasts, aliases)
+    matched = with_matched_id(fresh, forecasts, aliases, own_dates=True)
     return matched.select(*[c for c in RESULT_COLUMNS if c != "game_id"], F.col("matched_id").alias("game_id"))
 
 
