@@ -65,6 +65,7 @@ def replace_dates_in_place(store: TableStore, sport: str, dates, corrected: Data
         store.publish(name, store.read(name), partition_by=RESULT_PARTITIONS)
     listed = [F.lit(d).cast("date") for d in dates]
     fresh = corrected.select(*RESULT_COLUMNS).where((F.col("sport") == sport) & F.col("game_date").isin(listed))
+    # At most one row per listed date comes back to the driver.
     present = {str(r["game_date"]) for r in fresh.select("game_date").distinct().collect()}
     emptied = [{"sport": sport, "game_date": str(d)} for d in dates if str(d) not in present]
     store.replace_partitions(name, fresh, emptied)
