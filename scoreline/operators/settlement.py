@@ -7,8 +7,8 @@ otherwise filled from the result, so settling twice changes nothing.
 
 Scale: results are reduced to one row per id by partial aggregation, then
 joined to the forecasts, the largest table.  The game-grain side is broadcast
-only after a size check; otherwise the join shuffles and adaptive execution
-splits the partition of a game that holds a large share of all forecasts.
+only after a size check; otherwise the join is salted, so a game that holds a
+large share of all forecasts is spread over many tasks.
 
 ``compat=True`` reproduces the older behaviour in which a missing operand
 (unplayed game, no line) produced 0 instead of NULL.
@@ -19,9 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.functions.joins import bounded
+from scoreline.functions.joins import fits, salted_left_join
 from scoreline.schemas import FORECASTERS, SETTLED_COLUMNS, grade_column, over_pick, winner_pick
 
+# Tasks the forecasts of one game are spread over when the results are too many to broadcast.
+RESULT_SALTS = 32
+
 RES_HOME = "_res_home"
 RES_AWAY = "_res_away"
 RES_DATE = "_res_date"
@@ -45,10 +48,21 @@ def result_by_game(results: DataFrame) -> DataFrame:
 
 
 def with_result(forecasts: DataFrame, results: DataFrame) -> DataFrame:
-    """Forecast rows with their game's result columns (NULL when there is none)."""
+    """Forecast rows with their game's result columns (NULL when there is none).
+
+    Small result sides are broadcast.  Otherwise the join is salted: each
+    forecast row takes a salt from a hash of its own columns and every result
+    row is repeated once per salt, so the forecasts of one popular game spread
+    over ``RESULT_SALTS`` tasks.
+    """
+    res = result_by_game(results)
     # At most one row per stored result with an id: counting those bounds the side.
-    res = bounded(result_by_game(results), rows_of=results.where(F.col("game_id").isNotNull()).select("game_id"))
-    joined = forecasts.join(res, forecasts["game_id"] == res["_res_game_id"], "left").drop("_res_game_id")
+    if fits(res, rows_of=results.where(F.col("game_id").isNotNull()).select("game_id")):
+        joined = forecasts.join(F.broadcast(res), forecasts["game_id"] == res["_res_game_id"], "left")
+    else:
+        salt = F.xxhash64("forecast_id", "market_ticker", "created_at")
+        joined = salted_left_join(forecasts, res, "game_id", "_res_game_id", RESULT_SALTS, salt)
+    joined = joined.drop("_res_game_id")
     return joined.withColumn(HAS_RESULT, F.coalesce(F.col(HAS_RESULT), F.lit(False)))
 
 

@@ -147,4 +147,7 @@ class Tables:
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_"):
             raise AttributeError(table)
-        return read_table(self.spark, self.root, table)
+        # Read each table once per instance; DataFrames are immutable plans.
+        df = read_table(self.spark, self.root, table)
+        setattr(self, table, df)
+        return df
