@@ -24,6 +24,8 @@ from scoreline.operators.extract import extract_all_games, finished
 from scoreline.operators.matching import stored_canonical_keys, with_matched_id
 from scoreline.operators.teams import alias_map, with_canonical, with_official
 from scoreline.schemas import RESULT_COLUMNS, RESULT_DDL
+from scoreline.session import materialize
+from scoreline.sources.results_table import RESULT_PARTITIONS
 from scoreline.sources.store import TableStore
 from scoreline.sources.tables import TABLE_COLUMNS
 
@@ -77,7 +79,7 @@ def stream_feed_ingest(
     available_now: bool = True,
 ):
     """Start (and with ``available_now`` run to completion) the ingest stream into ``target``."""
-    store.create(target, spark.createDataFrame([], RESULT_DDL), partition_by=("sport",))
+    store.create(target, spark.createDataFrame([], RESULT_DDL), partition_by=RESULT_PARTITIONS)
     reader = spark.readStream.schema(PAYLOAD_DDL)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -85,8 +87,9 @@ def stream_feed_ingest(
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = new_games(batch, store.read(target), roster, aliases, forecasts, now)
-        if rows.take(1):
+        # Worked out once per micro-batch, then tested for emptiness and appended.
+        rows = materialize(new_games(batch, store.read(target), roster, aliases, forecasts, now))
+        if not rows.isEmpty():
             store.append(target, rows)
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
