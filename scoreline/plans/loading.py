@@ -9,7 +9,7 @@ Every load follows the same plan:
    or 'inserted'; attach the forecast game id to valid records.
 3. Write the dispositions once to the run folder, so the counts and the rows
    appended come from the same materialised data and later appends cannot
-   change them, then append the inserted rows as one segment.
+   change them, then append the inserted rows in one write.
 4. Settle the forecasts when anything was inserted.
 
 All steps are joins and aggregations on game grain; the forecasts are read

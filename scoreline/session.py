@@ -59,11 +59,14 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the session's checkpoint folder and return a DataFrame reading it.
+    """Write ``df`` as Parquet under the session's checkpoint folder and return a DataFrame reading it.
 
     Used where a result feeds both a table-wide tally and its own rows: the
-    plan runs once, and the lineage is cut, so a lost executor recomputes from
-    the checkpoint rather than from the sources.
+    plan runs once (a single write job; ``DataFrame.checkpoint`` would compute
+    it twice unless cached), and the lineage is cut, so a lost executor
+    re-reads the written files rather than recomputing from the sources.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
