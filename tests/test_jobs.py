@@ -105,6 +105,7 @@ def test_settling_twice_changes_nothing(spark, sf_dir):
 
 def test_settlement_keeps_unknown_columns(spark, sf_dir):
     t = Tables(spark, sf_dir)
+    # A made-up pass-through column, standing for any column the library does not know.
     extra = t.forecasts.withColumn("desk", F.lit("east"))
     out = settlement.settle_forecasts(extra, t.game_results)
     assert "desk" in out.columns and out.columns[-7:] == list(SETTLED_COLUMNS)
@@ -122,6 +123,7 @@ def test_publish_failed_check_keeps_old_rows(spark, sf_dir):
 def test_publish_from_itself(spark, sf_dir):
     store = runs.snapshot_store(spark, sf_dir, "publish-self")
     current = store.read("game_results")
+    # Made-up new rows computed from the table itself: locations in capitals.
     store.publish("game_results", current.withColumn("location", F.upper("location")))
     assert store.read("game_results").where(F.col("location") != F.upper("location")).count() == 0
 
@@ -167,6 +169,7 @@ def test_replace_dates_only_touches_listed_dates(spark, sf_dir):
     on = (F.col("sport") == "nfl") & F.col("game_date").isin([F.lit(d).cast("date") for d in listed])
     untouched = _multiset(old.where(~on), RESULT_COLUMNS)
     corrected = old.where((F.col("sport") == "nfl") & (F.col("game_date") == F.lit("2025-02-09").cast("date")))
+    # A made-up correction of one stored game: its home score plus one.
     corrected = corrected.limit(1).withColumn("home_score", F.col("home_score") + 1)
     expected_new = _multiset(corrected, RESULT_COLUMNS)
     results_table.replace_dates_in_place(store, "nfl", listed, corrected)
