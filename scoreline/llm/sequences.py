@@ -46,6 +46,11 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit code for each byte."""
+    return _BYTE_CODE[data]
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut a batch into runs of rows of about ``SLICE_BYTES``: (rows, bytes, row offsets).
 
@@ -111,7 +116,7 @@ class RangeHash:
 
     @classmethod
     def of_bytes(cls, data: np.ndarray) -> RangeHash:
-        return cls(_BYTE_CODE[data])
+        return cls(byte_codes(data))
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         value = (self._sums[ends] - self._sums[starts]) * self._inverse[starts]

@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from scoreline.llm import bwt_dedup
+from scoreline.llm.bwt_dedup import drop_repeated_bytes
 from scoreline.llm.substring_dedup import SuffixAutomaton, drop_repeated_passages
 
 
@@ -62,3 +65,52 @@ def test_empty_table_missing_ids_and_clashing_columns(spark):
     rows = [(None, same, 1, "a", "b"), (1, same, 1, "a", "b"), (1, same, 1, "a", "b"), (2, same, None, None, None)]
     got = drop_repeated_passages(spark.createDataFrame(rows, schema), 5).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (1, 0), (1, 0), (2, 7)]
+
+
+def _expected_bytes(texts, length):
+    seen, out = set(), []
+    for i, t in enumerate(texts):
+        data = (t or "").encode()
+        gone = set()
+        for s in range(len(data) - length + 1):
+            window = data[s : s + length]
+            if window in seen:
+                gone.update(range(s, s + length))
+            seen.add(window)
+        spans = sum(k - 1 not in gone for k in gone)
+        out.append((i, len(data), len(gone), spans, bytes(b for k, b in enumerate(data) if k not in gone)))
+    return out
+
+
+@pytest.mark.parametrize("length", [51, 60, 100])
+def test_bytes_equal_brute_force(spark, length, monkeypatch):
+    texts = _texts(length, "abcdeé", 80) + ["é" * 300, "ab" * 200 + "c" * 150]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in drop_repeated_bytes(docs, length).collect())
+    assert got == _expected_bytes(texts, length)
+
+
+def test_merged_windows_equal_brute_force(monkeypatch):
+    monkeypatch.setattr(bwt_dedup, "SHARD", 50)
+    rng = random.Random(5)
+    pieces = [bytes(rng.choices(b"ab", k=rng.randrange(6, 40))) + b"\0" for _ in range(60)]
+    groups, width = [i // 20 for i in range(60)], 6
+    seen, expected, at = set(), [], 0
+    for piece, group in zip(pieces, groups):
+        for s in range(len(piece) - width):
+            window = (group, piece[s : s + width])
+            expected += [at + s] * (window in seen)
+            seen.add(window)
+        at += len(piece)
+    assert bwt_dedup.repeated_windows(pieces, np.array(groups), width).tolist() == expected
+
+
+def test_bytes_of_odd_tables(spark):
+    schema = "doc_id long, text string, start int, anchor string, wanted string"
+    assert drop_repeated_bytes(spark.createDataFrame([], schema)).collect() == []
+    same = "".join(random.Random(1).choices("abcdefgh", k=180))
+    rows = [(None, same, 1, "a", "b"), (1, same, 1, "a", "b"), (1, same, 1, "a", "b"), (2, same + "x", None, None, None)]
+    got = drop_repeated_bytes(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.doc_id or 0, r.n_removed, r.n_spans) for r in got) == [(0, 0, 0), (1, 0, 0), (1, 0, 0), (2, 180, 1)]
+    with pytest.raises(ValueError):
+        drop_repeated_bytes(spark.createDataFrame(rows, schema), 50)
