@@ -129,15 +129,18 @@ def repeated_spans(docs: DataFrame, windows: Windows, match: Callable) -> DataFr
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     pieces = materialize(texts.mapInArrow(_find_pieces(windows), _PIECE))
-    shared = (
+    # Sums are written before they are joined, so that Spark can split the join at a frequent anchor.
+    shared = materialize(
         pieces.groupBy("anchor")
         .agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("varied"))
         .where("n > 1")
         .drop("n")
     )
     places = materialize(pieces.join(shared, "anchor"))
-    firsts = places.groupBy("anchor", "content").agg(
-        F.min(F.struct("doc_id", "start", "windows")).alias("first"), F.first("varied").alias("varied")
+    firsts = materialize(
+        places.groupBy("anchor", "content").agg(
+            F.min(F.struct("doc_id", "start", "windows")).alias("first"), F.first("varied").alias("varied")
+        )
     )
     wanted = (
         firsts.where("varied")
