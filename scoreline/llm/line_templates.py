@@ -49,14 +49,13 @@ def _template_lines(texts: DataFrame, least_documents: int) -> DataFrame:
         .select(F.split("text", "\n").alias("lines"), F.explode("examples").alias("kind"))
         .select("kind.leaf", "kind.line", "kind.n", F.posexplode(_tokens(F.expr("lines[kind.number]"))).alias("place", "token"))
     )
-    words = materialize(words)
     fixed = words.groupBy("leaf", "place", "token").agg(F.sum("n").alias("documents")).where((F.col("documents") >= least_documents) & (F.col("token") != _FIELD))
     marked = words.join(fixed, ["leaf", "place", "token"], "left").withColumn("fixed", F.col("documents").isNotNull())
     shapes = marked.groupBy("leaf", "line").agg(
         F.first("n").alias("n"), F.avg(F.col("fixed").cast("int")).alias("share"),
         F.sum(F.when(F.col("fixed"), F.pmod(F.xxhash64("place", "token"), F.lit(1 << 40))).otherwise(0)).alias("template"),
     )
-    shapes = materialize(shapes.where("3 * share >= 2"))
+    shapes = shapes.where("3 * share >= 2")
     recurring = shapes.groupBy("leaf", "template").agg(F.sum("n").alias("documents")).where(F.col("documents") >= least_documents)
     found = shapes.join(recurring, ["leaf", "template"]).select("leaf", "line", F.lit(True).alias("recurs"))
     return (

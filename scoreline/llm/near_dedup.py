@@ -8,6 +8,7 @@ shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +22,14 @@ from scoreline.session import materialize
 
 #: At a similarity of 0.8 a link escapes all bands with a chance below 1 in 500,000.
 BANDS, ROWS = 36, 5
-#: Bits of the sketch (one of each coordinate) that may differ: over six standard deviations at 0.8.
-SKETCH_SLACK = 42
+#: Bits of a node's sketch, each from one coordinate.
+SKETCH_BITS = 128
+#: Comparisons with a pivot before all remaining candidates are compared.
+ROUNDS = 3
+#: Bits of the finer sketch that decides which of the remaining candidates are worth a comparison.
+FINE_BITS = 2048
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)
+_FINE_SHIFTS = np.arange(1 << 16, (1 << 16) + FINE_BITS, dtype=np.uint32)
 _COLUMNS = "doc_id long, n_shingles long, set_hash long, bands array<long>, sketch array<long>"
 
 
@@ -36,15 +42,20 @@ def _second_permutation(places: np.ndarray) -> np.ndarray:
     return places
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """All coordinates of the circulant MinHash of a set of 64-bit shingle hashes."""
+def signature(shingles: np.ndarray, shifts: np.ndarray = _SHIFTS) -> np.ndarray:
+    """Coordinates of the circulant MinHash of a set of 64-bit shingle hashes, one for each shift."""
     places = (mix(shingles) >> np.uint64(32)).astype(np.uint32)  # the first permutation
-    least = np.full(len(_SHIFTS), 0xFFFFFFFF, np.uint32)
+    least = np.full(len(shifts), 0xFFFFFFFF, np.uint32)
     for at in range(0, len(places), 256):
-        np.minimum(least, _second_permutation(places[at : at + 256, None] + _SHIFTS).min(0), out=least)
+        np.minimum(least, _second_permutation(places[at : at + 256, None] + shifts).min(0), out=least)
     return least
 
 
+def _bits(coordinates: np.ndarray) -> np.ndarray:
+    """One bit of each coordinate, packed into 64-bit integers."""
+    return np.packbits((coordinates >> np.uint32(7)).astype(np.uint8) & 1).view(np.int64)
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each document, as sorted hashes; a shorter text is one shingle."""
     data = lower_ascii(data)
@@ -70,7 +81,7 @@ def _sign(size: int):
                     counts.append(len(shingles))
                     hashes.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
                     bands.append(mix(folded(at, at + ROWS) + at.astype(np.uint64)).view(np.int64) if len(shingles) else [])
-                    sketches.append(np.packbits((least[:128] >> np.uint32(7)).astype(np.uint8) & 1).view(np.int64))
+                    sketches.append(_bits(least[:SKETCH_BITS]))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(counts, pa.int64()), pa.array(hashes, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "set_hash", "bands", "sketch"],
@@ -83,26 +94,33 @@ def _read_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
-                sets = [x.view(np.int64) for x in shingle_sets(data, offsets, size)]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+                sets = list(shingle_sets(data, offsets, size))
+                fine = [_bits(signature(x, _FINE_SHIFTS)) for x in sets]
+                columns = [pa.array([x.view(np.int64) for x in xs], pa.list_(pa.int64())) for xs in (sets, fine)]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], ["doc_id", "shingles", "fine"])
 
     return run
 
 
+def _differing(sketch: str = "sketch", bits: int = SKETCH_BITS) -> Column:
+    """Bits in which the sketches of the sides x and y differ."""
+    return F.expr(" + ".join(f"bit_count(x.{sketch}[{i}] ^ y.{sketch}[{i}])" for i in range(bits // 64)))
+
+
+def _slack(percent: int, bits: int) -> int:
+    """Bits that may differ in a link: five standard deviations more than expected at the least similarity."""
+    odds = (100 - percent) / 200
+    return math.ceil(bits * odds + 5 * math.sqrt(bits * odds * (1 - odds)))
+
+
 def _may_link(percent: int) -> Column:
-    """Whether sizes and sketches of the sides x and y allow the similarity."""
-    differing = sum(F.bit_count(F.col(f"x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in (0, 1))
+    """Whether sizes and sketches of x and y allow the similarity."""
     smaller, larger = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
-    return (100 * smaller >= percent * larger) & (differing <= SKETCH_SLACK)
+    return (100 * smaller >= percent * larger) & (_differing() <= _slack(percent, SKETCH_BITS))
 
 
-def _confirm(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirm(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(
-        docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-        .mapInArrow(_read_sets(size), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
-    )
     common = F.size(F.array_intersect("left", "right"))
     return (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
@@ -112,6 +130,14 @@ def _confirm(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Data
     )
 
 
+def _with_component(members: DataFrame, links: DataFrame | None) -> DataFrame:
+    if links is None:
+        return members.withColumn("component", F.col("x.doc_id"))
+    parts = connected_components(links).withColumnRenamed("node", "_node")
+    placed = members.join(parts, F.col("x.doc_id") == F.col("_node"), "left")
+    return materialize(placed.select("band", "x", F.coalesce("component", "x.doc_id").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by near-equal texts.
 
@@ -121,10 +147,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     row doc_id, n_shingles, component_id (the least doc_id it is linked to over any number of links,
     itself included) and kept (whether that is its own doc_id).
 
-    Documents with equal sets are one node, however many there are.  In each bucket of a band,
-    members are first compared with the bucket's least node only.  The few that are not yet in the
-    bucket's main component are then compared with every member outside their own, so no link is
-    lost and a large group costs a few comparisons for each member.
+    Documents with equal sets are one node, however many there are.  Each bucket of a band names a
+    pivot from its main component, and each node outside it is compared with the most similar of its
+    pivots; after a few such rounds, large groups are one component.  The few nodes that still share a
+    bucket with another component are then compared with all its members, so no link is lost.
 
     A text without words is linked with nothing and kept.  A row without doc_id gets a null
     component_id and is kept.  Rows that repeat a doc_id must repeat its text, and are all returned.
@@ -138,26 +164,33 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     nodes = materialize(nodes)
     members = nodes.select(F.explode("bands").alias("band"), F.struct("doc_id", "n_shingles", "sketch").alias("x"))
-    shared = members.groupBy("band").agg(F.min("x").alias("y"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(members.join(shared, "band").drop("n"))
-
-    pairs = members.where("x.doc_id <> y.doc_id").where(_may_link(percent)).select(F.col("y.doc_id").alias("a"), F.col("x.doc_id").alias("b"))
-    links = materialize(_confirm(docs, materialize(pairs.distinct()), size, percent))
-    parts = connected_components(links)
-
-    placed = (
-        members.select("band", "x", F.col("x.doc_id").alias("node")).join(parts, "node", "left")
-        .select("band", "x", F.coalesce("component", "node").alias("component"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    members = materialize(members.join(shared, "band"))
+    sets = materialize(
+        docs.select("doc_id", "text").join(members.select("x.doc_id").distinct(), "doc_id", "left_semi")
+        .mapInArrow(_read_sets(size), "doc_id long, shingles array<long>, fine array<long>").dropDuplicates(["doc_id"])
     )
-    placed = materialize(placed)
+
+    links = None
+    for turn in range(ROUNDS):
+        placed = _with_component(members, links)
+        pivots = placed.groupBy("band").agg(F.min(F.struct("component", F.xxhash64("x.doc_id", F.lit(turn)).alias("_"), "x")).alias("pivot"))
+        met = placed.join(materialize(pivots).select("band", F.col("pivot.component").alias("main"), F.col("pivot.x").alias("y")), "band")
+        nearest = met.where("component <> main").where(_may_link(percent)).groupBy("x.doc_id").agg(F.min(F.struct(_differing().alias("_"), "y.doc_id")).alias("y"))
+        pairs = materialize(nearest.select(F.col("y.doc_id").alias("a"), F.col("doc_id").alias("b")))
+        found = _confirm(sets, pairs, percent)
+        links = materialize(found if links is None else links.unionByName(found))
+
+    placed = _with_component(members, links)
     main = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
-    mixed = placed.join(main.drop("last"), "band")
+    fine = sets.select(F.col("doc_id").alias("_node"), "fine")
+    mixed = placed.join(main.drop("last"), "band").join(fine, F.col("x.doc_id") == F.col("_node"))
+    mixed = materialize(mixed.select("band", "component", "main", F.struct("x.*", "fine").alias("x")))
     apart = mixed.where("component <> main").select("band", F.col("x").alias("y"), F.col("component").alias("other"))
     crossing = (F.col("component") != F.col("other")) & ((F.col("component") == F.col("main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-    rest = mixed.join(apart, "band").where(crossing & _may_link(percent))
+    rest = mixed.join(apart, "band").where(crossing & _may_link(percent) & (_differing("fine", FINE_BITS) <= _slack(percent, FINE_BITS)))
     rest = materialize(rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
-    rest = rest.join(links, ["a", "b"], "left_anti")
-    parts = connected_components(links.unionByName(_confirm(docs, rest, size, percent)))
+    parts = connected_components(links.unionByName(_confirm(sets, rest, percent)))
 
     groups = (
         nodes.select("set_hash", "n_shingles", F.col("doc_id").alias("node")).join(parts, "node", "left")
