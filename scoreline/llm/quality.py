@@ -15,7 +15,7 @@ from scoreline.llm.sequences import RangeHash, mix, text_slices, word_bounds
 #: Hash buckets of the word n-grams (1 and 2 words) and of the character n-grams (4 bytes).
 BUCKETS = 1 << 16
 #: Labelled rows the classifier is fitted on, at most; a fifth of them only calibrate it.
-SAMPLE = 8000
+SAMPLE = 4000
 #: Words a document needs, percent of words that may be repeated, and the least probability of good quality.
 LEAST_WORDS, MOST_REPEATED, LEAST_QUALITY = 20, 30, 0.5
 
@@ -118,7 +118,7 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _logistic(columns, shares, row, good, size: int, rounds: int = 300, decay: float = 1e-6) -> np.ndarray:
+def _logistic(columns, shares, row, good, size: int, rounds: int = 150, decay: float = 1e-6) -> np.ndarray:
     """Weights of a logistic regression on sparse rows, by accelerated gradient steps."""
     n = len(good)
     step = 4 / max(np.bincount(row, shares.astype(float) ** 2, n).max(), 1e-9)
