@@ -28,16 +28,16 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 def json_array_items(text: Column, error: str) -> Column:
     """Array of (position, record, error) structs for a JSON array held in ``text``.
 
-    Each element is re-serialised as compact JSON.  Text that does not start
+    Each element is re-serialised as compact JSON; a null element is the record ``null``.  Text that does not start
     with a JSON array gives one item with NULL position and record and the
     given error; an empty array gives no items.
     """
     parsed = F.from_json(text, "array<string>")
-    readable = F.ltrim(text).startswith("[") & parsed.isNotNull()
+    readable = text.rlike(r"^\s*\[") & parsed.isNotNull()
     items = F.transform(
         parsed,
         lambda rec, i: F.struct(
-            i.cast("long").alias("position"), rec.alias("record"), F.lit(None).cast("string").alias("error")
+            i.cast("long").alias("position"), F.coalesce(rec, F.lit("null")).alias("record"), F.lit(None).cast("string").alias("error")
         ),
     )
     failed = F.array(

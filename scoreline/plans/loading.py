@@ -342,7 +342,7 @@ def load_game_files(
     disp = dispositions(
         candidates, store.read(RESULTS), store.read(FORECASTS), aliases, ["uploaded_at", "batch_id", "position"]
     )
-    disp, inserted, report = apply_load(spark, store, disp, run_folder, load_time, dry_run=dry_run)
+    disp, inserted, report = apply_load(spark, store, disp, run_folder, load_time, settle=False, dry_run=dry_run)
     outcomes = unit_outcomes(
         batches.select("batch_id").join(per_batch, "batch_id", "left"),
         "batch_id",
@@ -362,7 +362,7 @@ def append_results(
     disp = dispositions(
         rows, store.read(RESULTS), store.read(FORECASTS), aliases, ["batch_id", "position"], skip_duplicates
     )
-    disp, inserted, report = apply_load(spark, store, disp, run_folder, load_time)
+    disp, inserted, report = apply_load(spark, store, disp, run_folder, load_time, settle=False)
     out = disp.select(
         "batch_id", "position", "disposition", "reason", F.when(F.col("reason").isNull(), F.col("game_id")).alias("game_id")
     ).orderBy("batch_id", "position")
@@ -391,7 +391,7 @@ def load_text_responses(
     disp = dispositions(
         rows, store.read(RESULTS), store.read(FORECASTS), aliases, ["answered_at", "response_id", "position"]
     )
-    disp, inserted, report = apply_load(spark, store, disp, run_folder, load_time)
+    disp, inserted, report = apply_load(spark, store, disp, run_folder, load_time, settle=False)
     no_json = parsed.groupBy("response_id").agg(
         F.max((F.col("error") == "no_json").cast("int")).alias("_no_json")
     )

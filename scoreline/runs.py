@@ -144,6 +144,12 @@ def accuracy_overall(spark: SparkSession, data_dir: str, compat: bool = False) -
     return evaluation.accuracy_overall(t.forecasts, t.game_results, compat)
 
 
+def settle_by_sport(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
+    """Bets, correct bets and percent correct over settled forecasts of each sport."""
+    t = Tables(spark, data_dir)
+    return evaluation.settle_by_sport(t.forecasts, t.game_results, compat)
+
+
 def accuracy_graded(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
     """Per forecaster: correct, wrong and percent correct of graded rows."""
     t = Tables(spark, data_dir)
@@ -526,8 +532,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, folder)
     t = Tables(spark, data_dir)
     ingest.stream_feed_ingest(
-        spark, data_dir, store, t.team_roster, t.team_aliases, t.forecasts, f"{folder}/_checkpoint",
-        glob=f"{FEED_PAYLOADS}.parquet",
+        spark, f"{data_dir}/{FEED_PAYLOADS}.parquet", store, t.team_roster, t.team_aliases, t.forecasts, f"{folder}/_checkpoint"
     )
     return store.read("stream_results")
 

@@ -23,6 +23,7 @@ table at a time.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.db = database or f"scoreline_{uuid.uuid4().hex[:12]}"
+        # The name follows from the folder, so a store opened again finds its tables.
+        self.db = database or f"scoreline_{hashlib.md5(self.root.encode()).hexdigest()[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{_quote(self.root)}/_catalog'")
 
     # --- catalog state --------------------------------------------------------------
@@ -203,7 +205,10 @@ class TableStore:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         for spec in emptied:
             cond = ", ".join(f"{k} = '{v}'" for k, v in spec.items())
+            # Dropping an external partition leaves its files to the next append, so it moves to a new folder.
             self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({cond})")
+            fresh = f"{self.root}/_emptied/{uuid.uuid4().hex}"
+            self.spark.sql(f"ALTER TABLE {table} ADD PARTITION ({cond}) LOCATION '{_quote(fresh)}'")
         self.spark.catalog.refreshTable(table)
 
     def alter_add_column(self, name: str, column: str, kind: str = "string") -> bool:

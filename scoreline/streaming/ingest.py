@@ -66,6 +66,17 @@ def new_games(
     return matched.select(*[c for c in RESULT_COLUMNS if c != "game_id"], F.col("matched_id").alias("game_id"))
 
 
+def _at(spark: SparkSession, path: str):
+    """A path and its file system."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _has_progress(spark: SparkSession, checkpoint: str) -> bool:
+    commits, files = _at(spark, f"{checkpoint}/commits")
+    return files.exists(commits)
+
+
 def stream_feed_ingest(
     spark: SparkSession,
     payload_source: str,
@@ -75,14 +86,16 @@ def stream_feed_ingest(
     forecasts: DataFrame,
     checkpoint: str,
     target: str = "stream_results",
-    glob: str | None = None,
     available_now: bool = True,
 ):
     """Start (and with ``available_now`` run to completion) the ingest stream into ``target``."""
+    if not store.exists(target) and _has_progress(spark, checkpoint):
+        raise RuntimeError(f"{checkpoint} has progress, but the table {target} is missing; its games would be lost")
     store.create(target, spark.createDataFrame([], RESULT_DDL), partition_by=RESULT_PARTITIONS)
     reader = spark.readStream.schema(PAYLOAD_DDL)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    source, files = _at(spark, payload_source)
+    if files.getFileStatus(source).isFile():  # a stream reads folders; of this one, only the file
+        reader, payload_source = reader.option("pathGlobFilter", source.getName()), source.getParent().toString()
     stream = reader.parquet(payload_source)
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:

@@ -228,15 +228,24 @@ def test_repair_merge_reports_changes(spark, sf_dir):
     assert rows.count() == t.game_results.count()
 
 
-def test_stream_equals_batch_and_restarts_cleanly(spark, sf_dir):
+@pytest.mark.parametrize("files", [1, 3])
+def test_stream_equals_batch_and_restarts_cleanly(spark, sf_dir, files):
     t = Tables(spark, sf_dir)
     folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     store = TableStore(spark, f"{folder}/store")
-    args = (spark, sf_dir, store, t.team_roster, t.team_aliases, t.forecasts, f"{folder}/checkpoint")
-    ingest.stream_feed_ingest(*args, glob="feed_payloads.parquet")
+    source = f"{sf_dir}/feed_payloads.parquet"
+    if files > 1:
+        t.feed_payloads.repartition(files).write.parquet(f"{folder}/feed_payloads.parquet")
+        source = f"{folder}/feed_payloads.parquet"
+    args = (spark, source, store, t.team_roster, t.team_aliases, t.forecasts, f"{folder}/checkpoint")
+    ingest.stream_feed_ingest(*args)
     first = _multiset(store.read("stream_results"), [c for c in RESULT_COLUMNS if c != "inserted_at"])
-    ingest.stream_feed_ingest(*args, glob="feed_payloads.parquet")
+    assert first
+    store = TableStore(spark, f"{folder}/store")  # opened again over the same folder
+    ingest.stream_feed_ingest(*args[:2], store, *args[3:])
     assert _multiset(store.read("stream_results"), [c for c in RESULT_COLUMNS if c != "inserted_at"]) == first
+    with pytest.raises(RuntimeError, match="progress"):
+        ingest.stream_feed_ingest(*args[:2], TableStore(spark, f"{folder}/other"), *args[3:])
     empty = spark.createDataFrame([], RESULT_DDL)
     batch = ingest.new_games(t.feed_payloads, empty, t.team_roster, t.team_aliases, t.forecasts, LOAD_TIME)
     assert first == _multiset(batch, [c for c in RESULT_COLUMNS if c != "inserted_at"])
@@ -262,3 +271,25 @@ def test_settlement_without_broadcast_matches(spark, sf_dir, monkeypatch):
         assert _multiset(shuffled, cols) == broadcast
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_emptied_date_stays_empty(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    rows = spark.createDataFrame([(1, "nba", "2024-01-01"), (2, "nba", "2024-01-01"), (3, "nba", "2024-01-02")], "v int, sport string, day string")
+    store.create("games", rows.where("false"), partition_by=("sport", "day"))
+    store.append("games", rows)
+    store.replace_partitions("games", rows.where("false"), [{"sport": "nba", "day": "2024-01-01"}])
+    store.append("games", rows.where("v = 1"))
+    assert sorted(r.v for r in store.read("games").collect()) == [1, 3]
+
+
+def test_file_load_leaves_forecasts_alone_and_counts_null_records(spark, sf_dir):
+    store = runs.snapshot_store(spark, sf_dir, "files")
+    before = store.version("forecasts")
+    game = '{"game_date": "2025-01-02", "home_team": "A", "away_team": "B", "home_score": 1, "away_score": 2, "points_total": 3, "location": "C", "game_status": "Final"}'
+    files = [(1, "nba", "made-up.json", LOAD_TIME, f"\n [{game}, null]")]
+    batches = spark.createDataFrame(files, "batch_id long, sport string, file_name string, uploaded_at timestamp, content string")
+    result = loading.load_game_files(spark, store, batches, Tables(spark, sf_dir).team_aliases, new_run_folder(spark, "files"), LOAD_TIME)
+    row = result.outcomes.first()
+    assert (row.records, row.inserted, row.errors, row.status) == (2, 1, 1, "loaded")
+    assert store.version("forecasts") == before
