@@ -255,3 +255,25 @@ def changed_cells(before: DataFrame, after: DataFrame) -> int:
     old = before.agg(*exprs).first()
     new = after.agg(*exprs).first()
     return int(sum((new[c] or 0) - (old[c] or 0) for c in SETTLED_COLUMNS))
+
+
+def stale_results(results: DataFrame, settlements: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Games loaded again after their forecasts were last settled, with the stored values now wrong.
+
+    Only games with settled forecasts and a logged settlement are listed, also those where the reload
+    changed nothing.  The forecasts are reduced to one row per game before they meet the load times.
+    """
+    loads = results.groupBy("game_id").agg(F.max("inserted_at").alias("last_load"))
+    settled = settlements.groupBy("game_id").agg(F.max("settled_at").alias("last_settled"))
+    stale = loads.join(settled, "game_id").where("last_load > last_settled")
+
+    rows = with_result(forecasts.where("actual_team_away_points is not null"), results.join(stale.select("game_id"), "game_id", "left_semi"))
+    right_scores = F.col("actual_team_away_points").eqNullSafe(F.col(RES_AWAY)) & F.col("actual_team_home_points").eqNullSafe(F.col(RES_HOME))
+    wrong_grade = F.lit(False)
+    for f in FORECASTERS:
+        stored = F.col(grade_column(f))
+        wrong_grade = wrong_grade | (stored.isNotNull() & ~stored.eqNullSafe(computed_grade(f, compat=False)))
+    games = rows.where(HAS_RESULT).groupBy("game_id").agg(
+        F.count("*").alias("settled_rows"), F.count_if(~right_scores).alias("wrong_scores"), F.count_if(wrong_grade).alias("wrong_grades")
+    )
+    return stale.join(games, "game_id").select("game_id", "last_load", "last_settled", "settled_rows", "wrong_scores", "wrong_grades")

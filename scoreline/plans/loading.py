@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.operators.calendar import catch_up_dates, sport_days
@@ -34,11 +34,13 @@ from scoreline.operators.teams import alias_map, with_canonical, with_official
 from scoreline.plans.settle import SettlementReport, settle_and_publish
 from scoreline.schemas import RESULT_COLUMNS, SPORTS
 from scoreline.session import materialize
-from scoreline.sources.feeds import read_game_json
+from scoreline.sources.feeds import read_game_files, read_game_json
+from scoreline.sources.results_table import create_results_table
 from scoreline.sources.store import TableStore
 
 RESULTS = "game_results"
 FORECASTS = "forecasts"
+RUN_OUTCOMES = "run_outcomes"
 
 
 @dataclass
@@ -285,6 +287,31 @@ def catch_up(
     return result
 
 
+def days_to_retry(history: DataFrame, payloads: DataFrame, as_of) -> DataFrame:
+    """Sport-days before ``as_of`` whose last recorded run failed, or that have payloads but no run."""
+    last = history.groupBy("sport", "feed_date").agg(F.max(F.struct("started_at", "run_id", "status")).alias("run"))
+    known = payloads.select("sport", "feed_date").distinct()
+    due = F.col("run").isNull() | (F.lower("run.status") == "failed")
+    return last.join(known, ["sport", "feed_date"], "full").where(due & (F.col("feed_date") < F.lit(as_of).cast("date"))).select("sport", "feed_date")
+
+
+def retry_failed_days(spark, store, payloads, roster, aliases, run_folder, load_time, as_of="2025-07-01") -> LoadResult:
+    """Load the days of :func:`days_to_retry`, settle once, and add the outcomes to the run history.
+
+    The new runs start after all recorded ones, so that the next call retries only what failed again.
+    """
+    history = store.read(RUN_OUTCOMES)
+    due = _materialise(spark, days_to_retry(history, payloads, as_of), run_folder, "due")
+    result = load_feed_days(spark, store, payloads, roster, aliases, due, run_folder, load_time)
+    last = history.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("run_id"), F.max("started_at").alias("started_at")).first()
+    # One row per sport and day: numbering them in one task is bounded by the calendar.
+    number = F.row_number().over(Window.orderBy("sport", "feed_date"))
+    later = F.lit(last["started_at"]).cast("timestamp") + F.expr("INTERVAL 1 SECOND")
+    started = F.greatest(F.lit(load_time).cast("timestamp"), later)
+    store.append(RUN_OUTCOMES, result.outcomes.withColumns({"run_id": number + F.lit(last["run_id"]), "started_at": started}))
+    return result
+
+
 # --- uploaded JSON files ----------------------------------------------------------------------
 
 
@@ -353,6 +380,20 @@ def load_game_files(
     return LoadResult(outcomes, disp, inserted or 0, report)
 
 
+def load_game_folder(spark, store, folder, forecasts, aliases, run_folder, load_time) -> LoadResult:
+    """Load every JSON game file under ``folder`` into the results table, which is created if absent.
+
+    Each game is loaded once, from the first file that has it.  ``outcomes`` lists the files that can't be read;
+    ``dispositions`` keeps every record, rejected ones with their reason.
+    """
+    create_results_table(spark, store)
+    records = materialize(read_game_json(read_game_files(spark, folder)))
+    rows = _record_columns(with_validation(records.where("record is not null")), ["batch_id", "position"])
+    disp = dispositions(rows, store.read(RESULTS), forecasts, aliases, ["batch_id", "position"])
+    disp, inserted, report = apply_load(spark, store, disp, run_folder, load_time, settle=False)
+    return LoadResult(records.where("error is not null").select("batch_id.path", "error"), disp, inserted, report)
+
+
 def append_results(
     spark, store, batches, aliases, run_folder, load_time, skip_duplicates: bool = True
 ) -> LoadResult:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.operators import (
+    audit,
     calendar,
     coverage,
     evaluation,
@@ -192,6 +193,24 @@ def winner_comparison(spark: SparkSession, data_dir: str, compat: bool = False)
     return evaluation.winner_comparison(t.forecasts, t.game_results, compat)
 
 
+def forecaster_gap(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
+    """Whether one forecaster is more accurate than the other, given that bets on a game go together."""
+    t = Tables(spark, data_dir)
+    return evaluation.forecaster_gap(t.forecasts, t.game_results, compat)
+
+
+def simulate_bankroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit or loss per day of following the model's winner picks at market prices."""
+    t = Tables(spark, data_dir)
+    return evaluation.simulate_bankroll(t.forecasts, t.game_results)
+
+
+def stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games loaded again since their forecasts were settled, with the scores and grades now wrong."""
+    t = Tables(spark, data_dir)
+    return settlement.stale_results(t.game_results, t.settlement_log, t.forecasts)
+
+
 # --- coverage ---------------------------------------------------------------------------
 
 
@@ -349,6 +368,12 @@ def parse_text_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.parse_text_responses(Tables(spark, data_dir).feed_responses)
 
 
+def audit_text_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games that text responses invented, left out or altered, by the payloads they were made from."""
+    t = Tables(spark, data_dir)
+    return audit.audit_text_responses(t.feed_responses, t.feed_payloads, t.team_roster, t.team_aliases)
+
+
 def gate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sport-day of response records: whether every record passes the gate."""
     return quality.gate_batches(quality.parse_text_responses(Tables(spark, data_dir).feed_responses))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.operators.quality import json_array_items
@@ -24,6 +24,20 @@ def scan_feed_payloads(payloads: DataFrame, sports, start, end) -> DataFrame:
     )
 
 
+def read_game_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.json`` files under ``folder``, as batches that :func:`read_game_json` takes.
+
+    A file lies in a folder named after its sport.  Its batch_id holds its name as a number, by which
+    files are ordered, and its path; files with other names come last.
+    """
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(folder, wholetext=True)
+    number = F.regexp_extract("_metadata.file_name", r"^([0-9]+)\.json$", 1).try_cast("long")
+    return files.select(
+        F.struct(F.coalesce(number, F.lit(2**63 - 1)).alias("number"), F.col("_metadata.file_path").alias("path")).alias("batch_id"),
+        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("sport"), F.col("value").alias("content"),
+    )
+
+
 def read_game_json(batches: DataFrame) -> DataFrame:
     """One row per record of each uploaded JSON array, keeping the record's compact text.
 

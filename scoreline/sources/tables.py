@@ -94,6 +94,12 @@ TABLE_COLUMNS = {
         ("skipped", "bigint"),
         ("errors", "bigint"),
     ),
+    "settlement_log": (
+        ("settlement_id", "bigint"),
+        ("game_id", "string"),
+        ("settled_at", "timestamp"),
+        ("rows_changed", "bigint"),
+    ),
 }
 
 

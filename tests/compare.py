@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "team_roster", "team_aliases", "feed_payloads", "feed_responses", "game_batches",
-    "game_results", "forecasts", "run_outcomes",
+    "game_results", "forecasts", "run_outcomes", "settlement_log",
 )
 
 
@@ -71,6 +71,16 @@ def assert_same(spark_df, con, sql: str, order_by=None):
         assert s_keys == d_keys, "rows come in a different order"
 
 
+def assert_close(spark_df, con, sql: str):
+    """The same rows, where sums of floating-point numbers may differ in their last digits."""
+    s_cols, s_rows = rows_of_spark(spark_df)
+    d_cols, d_rows = rows_of_duck(con, sql)
+    assert s_cols == d_cols and len(s_rows) == len(d_rows)
+    for ours, theirs in zip(sorted(s_rows, key=_key), sorted(d_rows, key=_key)):
+        for a, b in zip(ours, theirs):
+            assert a == b or (isinstance(a, float) and math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-8)), (ours, theirs)
+
+
 def _diff(a, b):
     ca, cb = Counter(map(_key, a)), Counter(map(_key, b))
     only_a = list((ca - cb).elements())[:5]

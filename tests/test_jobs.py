@@ -3,6 +3,7 @@
 import contextlib
 import datetime as dt
 import io
+import json
 import tempfile
 import uuid
 
@@ -293,3 +294,43 @@ def test_file_load_leaves_forecasts_alone_and_counts_null_records(spark, sf_dir)
     row = result.outcomes.first()
     assert (row.records, row.inserted, row.errors, row.status) == (2, 1, 1, "loaded")
     assert store.version("forecasts") == before
+
+
+def test_load_game_folder(spark, tmp_path, sf_dir):
+    """Made-up game files: each game once by file number, unreadable files listed, bad records kept aside."""
+    def record(home, score, **other):
+        return {"game_date": "2024-1-5", "home_team": home, "away_team": "B", "home_score": score, "away_score": 1, "points_total": score + 1, "location": "Hall"} | other
+
+    files = {"10": [record("A", 3), record("C", 5)], "9": [record("A", 2), record("D", 4, game_id="x"), None], "11": [record("E", 1.5)]}
+    (tmp_path / "nba").mkdir()
+    for name, records in files.items():
+        (tmp_path / "nba" / f"{name}.json").write_text("\n" + json.dumps(records, indent=1))
+    (tmp_path / "nba" / "12.json").write_text('[{"game_date": "20')
+    store = TableStore(spark, new_run_folder(spark, "folder"))
+    t = Tables(spark, sf_dir)
+    for inserted in (3, 0):  # a second load finds every game stored
+        run = f"{store.root}/_run_{uuid.uuid4().hex}"
+        result = loading.load_game_folder(spark, store, str(tmp_path), t.forecasts, t.team_aliases, run, LOAD_TIME)
+        assert result.inserted == inserted
+        assert [r.path.rsplit("/", 1)[1] for r in result.outcomes.collect()] == ["12.json"]
+        assert sorted(r.reason for r in result.dispositions.where("disposition = 'error'").collect()) == ["bad_score", "missing_field"]
+    rows = store.read("game_results").collect()
+    assert sorted((r.sport, str(r.game_date), r.home_team, r.home_score, r.game_id) for r in rows) == [
+        ("nba", "2024-01-05", "A", 2, None), ("nba", "2024-01-05", "C", 5, None), ("nba", "2024-01-05", "D", 4, None),
+    ]
+
+
+def test_retry_repeats_only_days_that_failed_again(spark, sf_dir):
+    store = runs.snapshot_store(spark, sf_dir, "retry")
+    t = Tables(spark, sf_dir)
+    store.adopt("run_outcomes", f"{sf_dir}/run_outcomes.parquet", t.run_outcomes.schema)
+    seen = []
+    for _ in range(2):
+        run = f"{store.root}/_run_{uuid.uuid4().hex}"
+        result = loading.retry_failed_days(spark, store, t.feed_payloads, t.team_roster, t.team_aliases, run, LOAD_TIME)
+        seen.append({(r.sport, r.feed_date): r.status for r in result.outcomes.collect()})
+    first, second = seen
+    assert set(second) == {day for day, status in first.items() if status == "failed"} < set(first)
+    history = store.read("run_outcomes")
+    assert history.count() == t.run_outcomes.count() + len(first) + len(second)
+    assert history.select("run_id").distinct().count() == history.count()

@@ -3,7 +3,7 @@
 import pytest
 
 from scoreline import oracles, runs
-from tests.compare import assert_same, duck
+from tests.compare import assert_close, assert_same, duck
 
 ORACLES = oracles.oracle_sql()
 
@@ -36,9 +36,16 @@ ORDERED = {
 }
 
 
+# Queries that sum floating-point numbers, in whatever order Spark's tasks end.
+FLOATING = {"forecaster_gap", "simulate_bankroll"}
+
+
 @pytest.mark.parametrize("name", sorted(ORACLES))
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_matches_sql_statement(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     df = getattr(runs, name)(spark, data_dir)
-    assert_same(df, duck(data_dir), ORACLES[name], order_by=ORDERED.get(name))
+    if name in FLOATING:
+        assert_close(df, duck(data_dir), ORACLES[name])
+    else:
+        assert_same(df, duck(data_dir), ORACLES[name], order_by=ORDERED.get(name))
