@@ -245,17 +245,6 @@ def preview_grades(forecasts: DataFrame, results: DataFrame, n: int = 15) -> Dat
     )
 
 
-def changed_cells(before: DataFrame, after: DataFrame) -> int:
-    """Number of settled cells filled by a settlement that only fills NULLs.
-
-    Settlement keeps every stored non-NULL value, so the filled cells are exactly
-    the growth in non-NULL counts: two column scans, no join.
-    """
-    exprs = [F.count(F.col(c)).alias(c) for c in SETTLED_COLUMNS]
-    old = before.agg(*exprs).first()
-    new = after.agg(*exprs).first()
-    return int(sum((new[c] or 0) - (old[c] or 0) for c in SETTLED_COLUMNS))
-
 
 def stale_results(results: DataFrame, settlements: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Games loaded again after their forecasts were last settled, with the stored values now wrong.

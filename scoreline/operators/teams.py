@@ -36,14 +36,6 @@ def with_canonical(df: DataFrame, name_col: str, out_col: str, aliases: DataFram
     )
 
 
-def canonicalize_pair(
-    df: DataFrame, home_col: str, away_col: str, aliases: DataFrame, prefix: str = "canon_"
-) -> DataFrame:
-    """Canonical home and away names as ``canon_home`` / ``canon_away`` (or another prefix)."""
-    amap = alias_map(aliases)
-    df = with_canonical(df, home_col, f"{prefix}home", amap)
-    return with_canonical(df, away_col, f"{prefix}away", amap)
-
 
 def canonicalize_teams(forecasts: DataFrame, results: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every distinct team spelling in forecasts and results with its canonical name.
