@@ -20,15 +20,14 @@ from scoreline.llm.components import connected_components
 from scoreline.llm.sequences import RangeHash, lower_ascii, mix, text_slices, word_bounds
 from scoreline.session import materialize
 
-#: At a similarity of 0.8 a link escapes all bands with a chance below 1 in 500,000.
-BANDS, ROWS = 36, 5
+#: Coordinates in a band, and the chance with which a link may escape all bands.
+ROWS, ESCAPE = 5, 1e-6
 #: Bits of a node's sketch, each from one coordinate.
 SKETCH_BITS = 128
 #: Comparisons with a pivot before all remaining candidates are compared.
 ROUNDS = 3
 #: Bits of the finer sketch that decides which of the remaining candidates are worth a comparison.
 FINE_BITS = 2048
-_SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)
 _FINE_SHIFTS = np.arange(1 << 16, (1 << 16) + FINE_BITS, dtype=np.uint32)
 _COLUMNS = "doc_id long, n_shingles long, set_hash long, bands array<long>, sketch array<long>"
 
@@ -42,7 +41,12 @@ def _second_permutation(places: np.ndarray) -> np.ndarray:
     return places
 
 
-def signature(shingles: np.ndarray, shifts: np.ndarray = _SHIFTS) -> np.ndarray:
+def bands_for(percent: int) -> int:
+    """Bands needed to meet ``ESCAPE`` at the least similarity of a link."""
+    return math.ceil(math.log(ESCAPE) / math.log(1 - (min(percent, 99) / 100) ** ROWS))
+
+
+def signature(shingles: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     """Coordinates of the circulant MinHash of a set of 64-bit shingle hashes, one for each shift."""
     places = (mix(shingles) >> np.uint64(32)).astype(np.uint32)  # the first permutation
     least = np.full(len(shifts), 0xFFFFFFFF, np.uint32)
@@ -69,15 +73,17 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[n
             yield words(np.array([a]), np.array([b])) if b > a else shingles[:0]
 
 
-def _sign(size: int):
+def _sign(size: int, count: int):
+    at = np.arange(count) * ROWS
+    shifts = np.arange(max(len(at) * ROWS, SKETCH_BITS), dtype=np.uint32)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
                 counts, hashes, bands, sketches = [], [], [], []
                 for shingles in shingle_sets(data, offsets, size):
-                    least = signature(shingles)
-                    folded = RangeHash(least.astype(np.uint64)[: BANDS * ROWS] + np.uint64(1))
-                    at = np.arange(BANDS) * ROWS
+                    least = signature(shingles, shifts)
+                    folded = RangeHash(least.astype(np.uint64)[: len(at) * ROWS] + np.uint64(1))
                     counts.append(len(shingles))
                     hashes.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
                     bands.append(mix(folded(at, at + ROWS) + at.astype(np.uint64)).view(np.int64) if len(shingles) else [])
@@ -155,7 +161,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     A text without words is linked with nothing and kept.  A row without doc_id gets a null
     component_id and is kept.  Rows that repeat a doc_id must repeat its text, and are all returned.
     """
-    signed = materialize(docs.select("doc_id", "text").mapInArrow(_sign(size), _COLUMNS))
+    signed = materialize(docs.select("doc_id", "text").mapInArrow(_sign(size, bands_for(percent)), _COLUMNS))
     nodes = (
         signed.where("doc_id is not null and n_shingles > 0")
         .groupBy("set_hash", "n_shingles")

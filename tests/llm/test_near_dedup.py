@@ -62,7 +62,8 @@ def test_components_of_random_graphs(spark):
 def test_signature_estimates_similarity():
     rng = np.random.default_rng(1)
     shared, a, b = (rng.integers(0, 2**63, n, dtype=np.uint64) for n in (800, 100, 100))
-    estimates = (signature(np.concatenate([shared, a])) == signature(np.concatenate([shared, b]))).mean()
+    shifts = np.arange(180, dtype=np.uint32)
+    estimates = (signature(np.concatenate([shared, a]), shifts) == signature(np.concatenate([shared, b]), shifts)).mean()
     assert abs(estimates - 0.8) < 0.1
 
 
