@@ -36,12 +36,28 @@ def test_held_out_accuracy(spark):
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     held = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(3)) == 0
     model = train_quality_model(docs, labels.where(~held))
-    label = labels.where(held).select("doc_id", F.col("quality").alias("label"))
+    label = labels.where(held).select("doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").otherwise("bad").alias("label"))
     got = judge_quality(docs, model).join(label, "doc_id").where("not base_failed")
     kept = F.avg(F.col("kept").cast("int")).alias("kept")
     rates = {r.label: (r.kept, r.p) for r in got.groupBy("label").agg(kept, F.avg("quality").alias("p")).collect()}
-    assert rates[1][0] > 0.99 and rates[0][0] < 0.1
-    assert rates[1][1] > 0.9 > 0.2 > rates[0][1]
+    assert rates["good"][0] > 0.99 and rates["bad"][0] < 0.1 and rates["toxic"][0] < 0.25
+    assert rates["good"][1] > 0.9 > 0.2 > rates["bad"][1]
+
+
+def test_toxic_words_count_in_long_texts(spark):
+    """Made-up words: 'zorg' marks toxic texts, and one among hundreds of others is enough."""
+    rng = random.Random(2)
+    words = [f"w{i}" for i in range(300)]
+    rows = []
+    for i in range(600):
+        text = rng.choices(words, k=rng.choice([30, 800])) + ["zorg"] * (i % 4 == 0)
+        rng.shuffle(text)
+        rows.append((i, " ".join(text), int(i % 7 > 0), int(i % 4 == 0) or None))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    model = train_quality_model(table, table.drop("text"))
+    got = {r.doc_id: r.toxicity >= 0.5 for r in judge_quality(table, model).collect()}
+    assert got == {i: i % 4 == 0 for i in range(600)}
+    assert not any(r.toxicity for r in judge_quality(table, train_quality_model(table, table.select("doc_id", "quality"))).collect())
 
 
 def test_odd_tables(spark):
