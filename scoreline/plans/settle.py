@@ -12,9 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoreline.operators.coverage import settlement_coverage
 from scoreline.operators.settlement import resettle_dates, settle_forecasts, settlement_delta
+from scoreline.schemas import SETTLED_COLUMNS
 from scoreline.sources.store import TableStore
 
 FORECASTS = "forecasts"
@@ -50,3 +52,16 @@ def resettle_and_publish(store: TableStore, dates, compat: bool = False) -> int:
     expected_rows = forecasts.count()
     out = resettle_dates(forecasts, store.read(RESULTS), dates, compat)
     return store.publish(FORECASTS, out, check=lambda staged: staged.count() == expected_rows)
+
+
+def resettle_games_and_publish(store: TableStore, games: DataFrame, compat: bool = False) -> int:
+    """Recompute settlement for the games in ``games`` (each game_id once) and republish forecasts.
+
+    Forecasts of other games settle normally: stored values stay, missing ones are filled.
+    """
+    forecasts = store.read(FORECASTS)
+    expected_rows = forecasts.count()
+    marked = forecasts.join(games.select("game_id", F.lit(True).alias("_again")), "game_id", "left")
+    emptied = {c: F.when(F.col("_again").isNull(), F.col(c)).alias(c) for c in SETTLED_COLUMNS}
+    out = settle_forecasts(marked.select(*[emptied.get(c, c) for c in forecasts.columns]), store.read(RESULTS), compat)
+    return store.publish(FORECASTS, out, check=lambda staged: staged.count() == expected_rows)

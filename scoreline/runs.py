@@ -35,7 +35,7 @@ from scoreline.sources import feeds, results_table
 from scoreline.sources.results_table import RESULT_PARTITIONS
 from scoreline.sources.store import TableStore
 from scoreline.sources.tables import Tables, table_path
-from scoreline.streaming import ingest
+from scoreline.streaming import corrections, ingest
 
 RESULTS = "game_results"
 FORECASTS = "forecasts"
@@ -562,6 +562,16 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("stream_results")
 
 
+def stream_score_corrections(spark: SparkSession, data_dir: str, as_of="2025-07-01") -> DataFrame:
+    """Follow repeated fetches of loaded days and correct the results; returns the new results."""
+    store = snapshot_store(spark, data_dir, "corrections")
+    t = Tables(spark, data_dir)
+    corrections.stream_score_corrections(
+        spark, table_path(data_dir, "feed_refetches"), store, t.team_roster, t.team_aliases, f"{store.root}/_checkpoint", as_of
+    )
+    return store.read(RESULTS)
+
+
 def replace_dates(
     spark: SparkSession, data_dir: str, sport="nfl", dates=("2025-02-09",), as_of="2025-07-01"
 ) -> DataFrame:

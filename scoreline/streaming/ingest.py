@@ -72,11 +72,32 @@ def _at(spark: SparkSession, path: str):
     return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _has_progress(spark: SparkSession, checkpoint: str) -> bool:
+def has_progress(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a stream has finished a micro-batch with this checkpoint folder."""
     commits, files = _at(spark, f"{checkpoint}/commits")
     return files.exists(commits)
 
 
+def payload_stream(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Stream the Parquet file or folder at ``path``."""
+    reader = spark.readStream.schema(ddl)
+    source, files = _at(spark, path)
+    if files.getFileStatus(source).isFile():  # a stream reads folders; of this one, only the file
+        reader, path = reader.option("pathGlobFilter", source.getName()), source.getParent().toString()
+    return reader.parquet(path)
+
+
+def run_batches(stream: DataFrame, load_batch, checkpoint: str, available_now: bool):
+    """Start ``load_batch`` on each micro-batch; with ``available_now``, wait until all present rows are done."""
+    writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def stream_feed_ingest(
     spark: SparkSession,
     payload_source: str,
@@ -89,14 +110,10 @@ def stream_feed_ingest(
     available_now: bool = True,
 ):
     """Start (and with ``available_now`` run to completion) the ingest stream into ``target``."""
-    if not store.exists(target) and _has_progress(spark, checkpoint):
+    if not store.exists(target) and has_progress(spark, checkpoint):
         raise RuntimeError(f"{checkpoint} has progress, but the table {target} is missing; its games would be lost")
     store.create(target, spark.createDataFrame([], RESULT_DDL), partition_by=RESULT_PARTITIONS)
-    reader = spark.readStream.schema(PAYLOAD_DDL)
-    source, files = _at(spark, payload_source)
-    if files.getFileStatus(source).isFile():  # a stream reads folders; of this one, only the file
-        reader, payload_source = reader.option("pathGlobFilter", source.getName()), source.getParent().toString()
-    stream = reader.parquet(payload_source)
+    stream = payload_stream(spark, payload_source, PAYLOAD_DDL)
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -105,10 +122,4 @@ def stream_feed_ingest(
         if not rows.isEmpty():
             store.append(target, rows)
 
-    writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return run_batches(stream, load_batch, checkpoint, available_now)
