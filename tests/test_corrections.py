@@ -20,10 +20,10 @@ def _expected(t, ids):
     """All result rows after the corrections, and the keys of changed games."""
     names = {}
     for r in t.team_aliases.collect():
-        names[r.sport, r.alias] = min(r.canonical, names.get((r.sport, r.alias), r.canonical))
+        names[r.alias] = min(r.canonical, names.get(r.alias, r.canonical))
 
     def key(r):
-        return r.sport, r.game_date, *(names.get((r.sport, x), x) for x in (r.home_team, r.away_team))
+        return r.sport, r.game_date, *(names.get(x, x) for x in (r.home_team, r.away_team))
 
     times = {r.refetch_id: r.fetched_at for r in t.feed_refetches.collect()}
     latest = {}
