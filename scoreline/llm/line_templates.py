@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreline.llm.near_dedup import near_duplicates
 from scoreline.session import materialize
 
 #: First tokens that lead to a leaf.
@@ -26,6 +27,13 @@ def _tokens(line: Column) -> Column:
     return F.array_remove(F.split(F.when(line.rlike("[0-9]"), masked).otherwise(line), _SPACE), "")
 
 
+def _copies(texts: DataFrame, least_documents: int) -> DataFrame:
+    """The documents in groups of near-duplicates that are large enough to make all their lines recur: (doc_id)."""
+    groups = materialize(near_duplicates(texts).select("doc_id", "component_id").distinct())
+    large = groups.groupBy("component_id").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
+    return groups.join(large, "component_id", "left_semi").select("doc_id")
+
+
 def _template_lines(texts: DataFrame, least_documents: int) -> DataFrame:
     """Numbers of the template lines of each document: (doc_id, dropped array<int>)."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line")).select("doc_id", "number", _tokens(F.col("line")).alias("tokens"))
@@ -58,20 +66,22 @@ def _template_lines(texts: DataFrame, least_documents: int) -> DataFrame:
     shapes = shapes.where("3 * share >= 2")
     recurring = shapes.groupBy("leaf", "template").agg(F.sum("n").alias("documents")).where(F.col("documents") >= least_documents)
     found = shapes.join(recurring, ["leaf", "template"]).select("leaf", "line", F.lit(True).alias("recurs"))
-    return (
+    dropped = materialize(
         lines.join(found, ["leaf", "line"], "left").groupBy("doc_id")
         .agg(F.sum("n_tokens").alias("all"), F.sum(F.when(F.col("recurs"), F.col("n_tokens"))).alias("gone"), F.collect_set(F.when(F.col("recurs"), F.col("number"))).alias("dropped"))
-        .where("2 * gone <= all").select("doc_id", "dropped")
+        .where("gone > 0")
     )
+    mostly = texts.join(dropped.where("2 * gone > all"), "doc_id", "left_semi")
+    return dropped.join(_copies(mostly, least_documents), "doc_id", "left_anti").select("doc_id", "dropped")
 
 
 def drop_template_lines(docs: DataFrame, least_documents: int = 10) -> DataFrame:
     """Remove the lines whose template recurs in at least ``least_documents`` documents.
 
-    Lines end at ``\\n``.  At least two thirds of a template's tokens must be fixed.  If more than half of
-    the words of a document are in such lines, it is a copy of other documents and not a page with some
-    boilerplate; it stays whole, for a step that removes duplicate documents.  Returns the rows of ``docs``
-    with all their columns and the shortened text.
+    Lines end at ``\\n``.  At least two thirds of a template's tokens must be fixed.  The lines of a
+    text that was copied often recur too, but they are no boilerplate: documents with more than half of their
+    words in such lines stay whole if ``least_documents`` of them are near-duplicates, for a step that removes
+    duplicate documents.  Returns the rows of ``docs`` with all their columns and the shortened text.
 
     Null and empty texts, and rows without doc_id, stay as they are.  Rows that repeat a doc_id must
     repeat its text; they count as one document.

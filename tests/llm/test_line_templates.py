@@ -27,6 +27,18 @@ def test_drops_filled_in_templates_and_keeps_prose(spark):
     assert len(got) == len(rows) and all(r.dropped == r.doc_id for r in got if r.doc_id < 100)
 
 
+def test_short_pages_lose_boilerplate_and_near_copies_stay_whole(spark):
+    rng = random.Random(2)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    notice = "This page may be copied by anyone who names its author and the place where it was found"
+    own = {i: prose(6) for i in range(30)}
+    copied = [prose(12) for _ in range(40)]
+    near = {100 + i: "\n".join([*copied[:i], prose(12), *copied[i + 1 :]]) for i in range(20)}
+    rows = [(i, f"{text}\n{notice}", None, i) for i, text in own.items()] + [(i, text, None, i) for i, text in near.items()]
+    got = drop_template_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in got} == own | near
+
+
 def test_odd_tables(spark):
     assert drop_template_lines(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(None, "a b c d e", "x", 1), (1, "a b c d e\n\n", "x", 1), (1, "a b c d e\n\n", "x", 1), (2, None, None, None), (3, "", "", 0)]
