@@ -2,7 +2,7 @@
 
 A line goes down the tree by its number of tokens and its first tokens; tokens with a digit count as
 a variable field.  In the leaf it reaches, a token that many documents have at the same place is part
-of the template, and any other is a variable field too.
+of the template, and any other is a variable field too.  Lines of very few tokens are compared as a whole.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from scoreline.session import materialize
 
 #: First tokens that lead to a leaf.
 DEPTH = 3
-#: Lines with fewer tokens are never dropped.
+#: Lines with fewer tokens have no variable fields: they recur only as they are.
 LEAST_TOKENS = 4
 _SPACE = r"[\x20\x09-\x0D]+"
 _FIELD = "<*>"
@@ -36,20 +36,22 @@ def _copies(texts: DataFrame, least_documents: int) -> DataFrame:
 
 def _template_lines(texts: DataFrame, least_documents: int) -> DataFrame:
     """Numbers of the template lines of each document: (doc_id, dropped array<int>)."""
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line")).select("doc_id", "number", _tokens(F.col("line")).alias("tokens"))
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line")).select("doc_id", "number", "line", _tokens(F.col("line")).alias("tokens"))
+    whole = F.when(F.size("tokens") < LEAST_TOKENS, F.array_remove(F.split("line", _SPACE), "")).otherwise(F.col("tokens"))
     lines = materialize(
         lines.select(
             "doc_id", "number", F.size("tokens").alias("n_tokens"),
-            F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)).alias("leaf"), F.xxhash64("tokens").alias("line"),
+            F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)).alias("leaf"), F.xxhash64(whole).alias("line"),
         ).where("n_tokens > 0")
     )
     kinds = (
-        lines.where(F.col("n_tokens") >= LEAST_TOKENS)
-        .groupBy("leaf", "line", "doc_id").agg(F.min("number").alias("number"))
-        .groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "number")).alias("example"))
+        lines.groupBy("leaf", "line", "doc_id").agg(F.min("number").alias("number"), F.first("n_tokens").alias("n_tokens"))
+        .groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "number")).alias("example"), F.first("n_tokens").alias("n_tokens"))
     )
     busy = kinds.groupBy("leaf").agg(F.sum("n").alias("all")).where(F.col("all") >= least_documents).drop("all")
     kinds = materialize(kinds.join(busy, "leaf"))
+    short = kinds.where((F.col("n_tokens") < LEAST_TOKENS) & (F.col("n") >= least_documents))
+    kinds = kinds.where(F.col("n_tokens") >= LEAST_TOKENS)
 
     examples = kinds.groupBy(F.col("example.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("leaf", "line", "n", "example.number")).alias("examples"))
     words = (
@@ -65,7 +67,7 @@ def _template_lines(texts: DataFrame, least_documents: int) -> DataFrame:
     )
     shapes = shapes.where("3 * share >= 2")
     recurring = shapes.groupBy("leaf", "template").agg(F.sum("n").alias("documents")).where(F.col("documents") >= least_documents)
-    found = shapes.join(recurring, ["leaf", "template"]).select("leaf", "line", F.lit(True).alias("recurs"))
+    found = shapes.join(recurring, ["leaf", "template"]).select("leaf", "line").unionByName(short.select("leaf", "line")).withColumn("recurs", F.lit(True))
     dropped = materialize(
         lines.join(found, ["leaf", "line"], "left").groupBy("doc_id")
         .agg(F.sum("n_tokens").alias("all"), F.sum(F.when(F.col("recurs"), F.col("n_tokens"))).alias("gone"), F.collect_set(F.when(F.col("recurs"), F.col("number"))).alias("dropped"))
@@ -78,7 +80,8 @@ def _template_lines(texts: DataFrame, least_documents: int) -> DataFrame:
 def drop_template_lines(docs: DataFrame, least_documents: int = 10) -> DataFrame:
     """Remove the lines whose template recurs in at least ``least_documents`` documents.
 
-    Lines end at ``\\n``.  At least two thirds of a template's tokens must be fixed.  The lines of a
+    Lines end at ``\\n``.  At least two thirds of a template's tokens must be fixed, and all
+    tokens of a line with fewer than four.  The lines of a
     text that was copied often recur too, but they are no boilerplate: documents with more than half of their
     words in such lines stay whole if ``least_documents`` of them are near-duplicates, for a step that removes
     duplicate documents.  Returns the rows of ``docs`` with all their columns and the shortened text.

@@ -12,8 +12,8 @@ def test_drops_filled_in_templates_and_keeps_prose(spark):
     prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(25))
     rows, expected = [], {}
     for i in range(60):
-        own = [prose(), prose(), "short line"]
-        extra = [f"Posted on 2024-01-{i:02d} by {rng.choice(['ann', 'bob', 'cy'])}{i} in news and views", "All rights reserved by the owner"]
+        own = [prose(), prose(), f"Part {i}"]
+        extra = [f"Posted on 2024-01-{i:02d} by {rng.choice(['ann', 'bob', 'cy'])}{i} in news and views", "All rights reserved by the owner", "short line"]
         if i % 2:
             own.insert(1, f"Posted on my own wall by accident, {prose()}")
         text = [own[0], *(extra if i < 40 else []), *own[1:]]
