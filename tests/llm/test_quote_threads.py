@@ -35,6 +35,13 @@ def test_common_passage_links_to_the_latest_writer(spark):
     assert {(r.message_id, r.parent_id) for r in got} == {(i, None if i % 3 == 0 else i - i % 3) for i in range(600)}
 
 
+def test_rare_lines_decide_between_conversations(spark):
+    rows = [(1, 10, "Lunch on Friday?\nThanks", 0), (2, 20, "The report is done.\nThanks", 0), (3, 30, "> Lunch on Friday?\n> Thanks\nYes.", 0), (4, 40, "Lunch on Friday?", 0)]
+    rows += [(i, i, "Lunch on Friday?", 0) for i in range(50, 60)]  # written later, so no origin of the quote
+    got = link_quotes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.message_id: (r.parent_id, r.conversation_id) for r in got if r.message_id < 4} == {1: (None, 1), 2: (None, 2), 3: (1, 1)}
+
+
 def test_odd_tables(spark):
     assert link_quotes(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(None, 1, "a", 1), (1, None, "a", 1), (2, 2, None, None), (3, 3, "> a\nb", 1), (3, 3, "> a\nb", 1), (4, 4, "", 1)]
