@@ -26,7 +26,7 @@ def _passage(body: Column) -> Column:
 
 
 def _origins(passages: DataFrame) -> DataFrame:
-    """For each quoted passage the latest earlier message that wrote it: (message_id, writers, origin).
+    """For each quoted passage the latest earlier message that wrote it: (message_id, level, writers, origin).
 
     ``writers`` counts all earlier messages that wrote the passage.  A passage that very many messages hold
     is cut by time: the latest writer of a cut and the count are carried on to the following ones, so no
@@ -40,20 +40,23 @@ def _origins(passages: DataFrame) -> DataFrame:
     before = Window.partitionBy("passage").orderBy("cut").rowsBetween(Window.unboundedPreceding, -1)
     latest = cut.groupBy("passage", "cut").agg(F.max(writer).alias("last"), F.count(writer).alias("n"))
     latest = latest.select("passage", "cut", F.max("last").over(before).alias("carried"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_carried"))
-    found = cut.withColumns({"near": F.max(writer).over(earlier), "n_near": F.count(writer).over(earlier)}).where("level = 1").join(latest, ["passage", "cut"])
+    found = cut.withColumns({"near": F.max(writer).over(earlier), "n_near": F.count(writer).over(earlier)}).where("level > 0").join(latest, ["passage", "cut"])
     writers = (F.col("n_near") + F.col("n_carried")).alias("writers")
-    return found.select("message_id", writers, F.coalesce("near", "carried").alias("origin")).where("origin is not null")
+    return found.select("message_id", "level", writers, F.coalesce("near", "carried").alias("origin")).where("origin is not null")
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Order messages into conversations by what they quote, and take the quotes out.
 
     ``messages`` has message_id, sent (an integer that grows with time) and text, in which ``>`` marks
-    quoted lines, twice for a quote in a quote.  Of the lines that a message quotes directly, the one
-    that the fewest earlier messages wrote tells best where the quote is from: the message answers the latest of
-    these.  Among equally rare lines, the latest writer counts.  Returns for each row message_id, sent, parent_id, conversation_id
-    (the least message_id connected by answers), depth (deepest quote level) and text (lines that are neither
-    quoted nor announce a quote), sorted by conversation and time, so that answers follow what they answer.
+    quoted lines, twice for a quote in a quote.  Of the lines that a message quotes directly, the one that
+    the fewest earlier messages wrote tells best where the quote is from: the message answers the latest of
+    these.  Among equally rare lines, the latest writer counts.  If no earlier message wrote any of them, as
+    in an archive with gaps, the next deeper quotes that have a known writer decide.
+
+    Returns for each row message_id, sent, parent_id, conversation_id (the least message_id connected by
+    answers), depth (deepest quote level) and text (lines that are neither quoted nor announce a quote),
+    sorted by conversation and time, so that answers follow what they answer.
 
     A message that quotes nothing known starts a conversation.  A null text stays null.  Rows without
     message_id or sent take no part in linking and have no conversation.  Repeated rows are returned as often.
@@ -65,10 +68,10 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     parsed = materialize(parsed)
     passages = (
         parsed.where("message_id is not null and sent is not null")
-        .select("message_id", "sent", F.explode("lines").alias("line")).where("line.level <= 1")
+        .select("message_id", "sent", F.explode("lines").alias("line"))
         .select("message_id", "sent", "line.level", _passage(F.col("line.body")).alias("passage")).where("passage is not null").distinct()
     )
-    best = F.max(F.struct(-F.col("writers"), "origin"))
+    best = F.max(F.struct(-F.col("level"), -F.col("writers"), "origin"))
     parents = _origins(materialize(passages)).groupBy("message_id").agg(best["origin"]["message_id"].alias("parent_id"))
     parents = materialize(parents)
     parts = connected_components(parents.select(F.col("message_id").alias("a"), F.col("parent_id").alias("b")))

@@ -42,6 +42,17 @@ def test_rare_lines_decide_between_conversations(spark):
     assert {r.message_id: (r.parent_id, r.conversation_id) for r in got if r.message_id < 4} == {1: (None, 1), 2: (None, 2), 3: (1, 1)}
 
 
+def test_deeper_quotes_bridge_missing_messages(spark):
+    rows = [
+        (1, 10, "Who has the key?", 0),
+        (2, 20, "> Who has the key?\n:-)", 0),
+        (3, 30, "> > Who has the key?\n> :-)\nI have it.", 0),  # quotes a message without letters
+        (5, 50, "> > > Who has the key?\n> > I have it.\n> Good to know.\nSo bring it.", 0),  # quotes a missing message
+    ]
+    got = link_quotes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.message_id, r.parent_id, r.conversation_id) for r in got] == [(1, None, 1), (2, 1, 1), (3, 1, 1), (5, 3, 1)]
+
+
 def test_odd_tables(spark):
     assert link_quotes(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(None, 1, "a", 1), (1, None, "a", 1), (2, 2, None, None), (3, 3, "> a\nb", 1), (3, 3, "> a\nb", 1), (4, 4, "", 1)]
