@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import zlib
 from collections.abc import Iterator
 
@@ -11,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoreline.llm.byte_tokenizer import ByteTokenizer
 from scoreline.llm.ordering import running_total
 from scoreline.session import materialize
 
@@ -18,36 +18,22 @@ from scoreline.session import materialize
 UNIT = 8
 #: Words whose ids a task remembers.
 CACHED_WORDS = 1_000_000
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class WordCachingEncoder:
     """The ids that a byte-level BPE file of the ``tokenizers`` library gives, as little-endian 32-bit integers.
 
     A single space between two words always starts a token, so the ids of a text are those of its
-    words one after another, and most words are known from earlier texts.  Unknown ones are encoded
-    together by ``tiktoken``, which reads the same vocabulary several times as fast.
+    words one after another, and most words are known from earlier texts.
     """
 
     def __init__(self, tokenizer_file: str):
-        import tiktoken
-
-        with open(tokenizer_file, encoding="utf-8") as file:
-            spec = json.load(file)
-        special = {x["content"]: x["id"] for x in spec["added_tokens"]}
-        # Byte-level files write printable bytes as themselves and the others as characters from 256 on.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in plain]
-        byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        self._encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self._size = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
-        for token, i in (ranks | {k.encode(): v for k, v in special.items()}).items():
-            self._size[i] = len(token)
+        self._tokenizer = ByteTokenizer(tokenizer_file)
+        self._size = np.array([len(x) for x in self._tokenizer.tokens])
         self._known: dict[str, bytes | None] = {}
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        return np.array(self._tokenizer.encode(text, special=True), "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
         if len(self._known) > CACHED_WORDS:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.llm.bwt_dedup import drop_repeated_bytes
+from scoreline.llm.collocations import collocations
+from scoreline.llm.embedding_dedup import near_duplicate_vectors
 from scoreline.llm.fingerprints import compare_with_edits
 from scoreline.llm.line_templates import drop_template_lines
 from scoreline.llm.mixing import schedule_mix
@@ -15,6 +17,7 @@ from scoreline.llm.near_dedup import near_duplicates
 from scoreline.llm.packing import pack_documents
 from scoreline.llm.quality import judge_quality, train_quality_model
 from scoreline.llm.substring_dedup import drop_repeated_passages
+from scoreline.llm.token_alignment import align_tokenizers
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +71,19 @@ def template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences of 1024 ids."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(), length=1024, with_ids=False)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary correspond in each document."""
+    piece_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer_file(), piece_file)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"), least=30, covered=80, top=2000)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of the same label with a cosine of 0.98 or more."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), least=0.98)

@@ -51,13 +51,13 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
     return _BYTE_CODE[data]
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut a batch into runs of rows of about ``SLICE_BYTES``: (rows, bytes, row offsets).
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut a batch into runs of rows of about ``size`` bytes: (rows, bytes, row offsets).
 
     A null text counts as an empty one.
     """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    step = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    step = np.cumsum(sizes, dtype=np.int64) // size
     edges = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), batch.num_rows]
     for start, stop in zip(edges, edges[1:]):
         if stop > start:
