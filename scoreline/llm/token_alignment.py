@@ -24,7 +24,7 @@ from scoreline.llm.sequences import flat_bytes, text_slices
 from scoreline.session import materialize
 
 #: Bytes of text that one table of pieces covers.  A longer document is a chunk of its own.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 23
 _DOCUMENT = ("n_a", "n_b", "n_groups", "n_links")
 _CHUNK = (
     "chunk string, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>, "
