@@ -6,7 +6,8 @@ often each occurs, replaces the corpus: phrases are counted once in each chunk,
 overlap belongs to the later chunk.
 
 Most phrases are rare.  A first pass over the dictionary adds up hashed words and pairs in a fixed number of
-counters.  Only phrases all of whose pairs have a counter that reaches the limit are then counted as strings.
+counters, a second one those triples whose pairs all have a counter that reaches the limit.  Only phrases whose
+parts all reach it are then counted as strings.
 """
 
 from __future__ import annotations
@@ -121,19 +122,30 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def _tally(least: int):
+def _candidates(phrases: Phrases, full: list[np.ndarray], longest: int = LONGEST) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The phrases of each length that may be frequent, as first words and hashes; ``full`` has the full counters of the first lengths."""
+    frequent = np.ones(len(phrases.chunk) + LONGEST, bool)
+    for length in range(1, longest + 1):
+        first, hashes = phrases.of(length)
+        here = frequent[first] & frequent[first + (length > 1)]
+        if length <= len(full):
+            counter = _counter(hashes)
+            here &= (full[length - 1][counter >> 3] >> (7 - (counter & 7)).astype(np.uint8)) & 1 == 1
+        frequent[:] = False
+        frequent[first[here]] = True
+        own = here & phrases.own(first)
+        yield length, first[own], hashes[own]
+
+
+def _tally(least: int, lengths: tuple[int, ...], full):
     """For each part of the counters: which counters these chunks raise, and by how much (``least`` at most)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch, size=GATHERED_BYTES):
-                phrases, keys, times = Phrases(rows, data, offsets), [], []
-                for length in (1, 2):
-                    first, hashes = phrases.of(length)
-                    own = phrases.own(first)
-                    keys.append(_counter(hashes[own]).astype(np.uint32))
-                    times.append(phrases.times[first[own]])
-                counter, total, _ = _gather(np.concatenate(keys), np.concatenate(times))
+                phrases = Phrases(rows, data, offsets)
+                found = [(_counter(hashes).astype(np.uint32), phrases.times[first]) for length, first, hashes in _candidates(phrases, full.value, max(lengths)) if length in lengths]
+                counter, total, _ = _gather(*map(np.concatenate, zip(*found)))
                 cuts = np.searchsorted(counter, np.arange(PARTS + 1) << (COUNTER_BITS - PARTS.bit_length() + 1))
                 total = np.minimum(total, least).astype(np.uint32)
                 parts = [(i, counter[a:b].tobytes(), total[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
@@ -161,27 +173,14 @@ def _full_counters(least: int):
     return run
 
 
-def _count(full, least: int):
-    """Count the phrases, as strings, all of whose words and pairs have full counters."""
+def _count(full):
+    """Count the phrases that may be frequent, as strings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_full = lambda counter: (full.value[counter >> 3] >> (7 - (counter & 7)).astype(np.uint8)) & 1 == 1
         for batch in batches:
             for rows, data, offsets in text_slices(batch, size=GATHERED_BYTES):
                 phrases = Phrases(rows, data, offsets)
-                frequent = np.zeros(len(phrases.chunk) + LONGEST, bool)
-                for length in range(1, LONGEST + 1):
-                    first, hashes = phrases.of(length)
-                    if length <= 2:
-                        here = is_full(_counter(hashes))
-                        if length == 2:
-                            here &= frequent[first] & frequent[first + 1]
-                        frequent[:] = False
-                        frequent[first[here]] = True
-                    else:
-                        here = np.logical_and.reduce([frequent[first + i] for i in range(length - 1)])
-                    here &= phrases.own(first)
-                    first, hashes = first[here], hashes[here]
+                for length, first, hashes in _candidates(phrases, full.value):
                     _, total, at = _gather(hashes, phrases.times[first])
                     first = first[at]
                     names = _slices(data, phrases.starts[first], phrases.ends[first + length - 1])
@@ -205,13 +204,15 @@ def frequent_phrases(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataF
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     chunks = texts.mapInArrow(_parse, "lang string, text string, final boolean, own long")
     chunks = materialize(chunks.groupBy("lang", "text", "final").agg(F.count("*").alias("times"), F.first("own").alias("own")))
-    tallied = chunks.drop("own").mapInArrow(_tally(least), "part int, counters binary, times binary")
-    size = (1 << COUNTER_BITS) // PARTS // 8
-    full = np.zeros((PARTS, size), np.uint8)
-    # One bit for each counter (8 MB) reaches the driver and the tasks, however large the corpus is.
-    for row in tallied.repartition("part").mapInArrow(_full_counters(least), "part int, bits binary").collect():
-        full[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    counted = chunks.drop("own").mapInArrow(_count(spark.sparkContext.broadcast(full.ravel()), least), "lang string, words int, phrase string, times long")
+    dictionary, full = chunks.drop("own"), []
+    for lengths in ((1, 2), (3,)):
+        tallied = dictionary.mapInArrow(_tally(least, lengths, spark.sparkContext.broadcast(full)), "part int, counters binary, times binary")
+        bits = np.zeros((PARTS, (1 << COUNTER_BITS) // PARTS // 8), np.uint8)
+        # One bit for each counter (8 MB) reaches the driver and the tasks, however large the corpus is.
+        for row in tallied.repartition("part").mapInArrow(_full_counters(least), "part int, bits binary").collect():
+            bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+        full = [*full, *[bits.ravel()] * len(lengths)]
+    counted = dictionary.mapInArrow(_count(spark.sparkContext.broadcast(full)), "lang string, words int, phrase string, times long")
     phrases = counted.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
     return materialize(phrases), chunks.groupBy("lang").agg(F.sum(F.col("times") * F.col("own")).alias("n"))
 
