@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.llm.near_dedup import near_duplicates
 from scoreline.session import materialize
 
 #: First tokens that lead to a leaf.
@@ -27,11 +26,16 @@ def _tokens(line: Column) -> Column:
     return F.array_remove(F.split(F.when(line.rlike("[0-9]"), masked).otherwise(line), _SPACE), "")
 
 
-def _copies(texts: DataFrame, least_documents: int) -> DataFrame:
-    """The documents in groups of near-duplicates that are large enough to make all their lines recur: (doc_id)."""
-    groups = materialize(near_duplicates(texts).select("doc_id", "component_id").distinct())
-    large = groups.groupBy("component_id").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
-    return groups.join(large, "component_id", "left_semi").select("doc_id")
+def _sources(lines: DataFrame) -> DataFrame:
+    """What each document counts as: (doc_id, source).
+
+    A line's first owner is the least document that has it.  If one document is the first owner of lines with
+    at least four fifths of another's words, the other is a copy and counts as that document.
+    """
+    owners = lines.groupBy("leaf", "line").agg(F.min("doc_id").alias("owner"))
+    shares = lines.join(owners, ["leaf", "line"]).groupBy("doc_id", "owner").agg(F.sum("n_tokens").alias("words"))
+    most = shares.groupBy("doc_id").agg(F.sum("words").alias("all"), F.max(F.struct("words", "owner")).alias("most"))
+    return most.select("doc_id", F.when(5 * F.col("most.words") >= 4 * F.col("all"), F.col("most.owner")).otherwise(F.col("doc_id")).alias("source"))
 
 
 def _template_lines(texts: DataFrame, least_documents: int) -> DataFrame:
@@ -44,10 +48,11 @@ def _template_lines(texts: DataFrame, least_documents: int) -> DataFrame:
             F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)).alias("leaf"), F.xxhash64(whole).alias("line"),
         ).where("n_tokens > 0")
     )
-    kinds = (
-        lines.groupBy("leaf", "line", "doc_id").agg(F.min("number").alias("number"), F.first("n_tokens").alias("n_tokens"))
-        .groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "number")).alias("example"), F.first("n_tokens").alias("n_tokens"))
+    held = materialize(
+        lines.join(_sources(lines), "doc_id").groupBy("leaf", "line", "source")
+        .agg(F.min(F.struct("doc_id", "number")).alias("example"), F.first("n_tokens").alias("n_tokens"))
     )
+    kinds = held.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min("example").alias("example"), F.first("n_tokens").alias("n_tokens"))
     busy = kinds.groupBy("leaf").agg(F.sum("n").alias("all")).where(F.col("all") >= least_documents).drop("all")
     kinds = materialize(kinds.join(busy, "leaf"))
     short = kinds.where((F.col("n_tokens") < LEAST_TOKENS) & (F.col("n") >= least_documents))
@@ -59,32 +64,30 @@ def _template_lines(texts: DataFrame, least_documents: int) -> DataFrame:
         .select(F.split("text", "\n").alias("lines"), F.explode("examples").alias("kind"))
         .select("kind.leaf", "kind.line", "kind.n", F.posexplode(_tokens(F.expr("lines[kind.number]"))).alias("place", "token"))
     )
-    fixed = words.groupBy("leaf", "place", "token").agg(F.sum("n").alias("documents")).where((F.col("documents") >= least_documents) & (F.col("token") != _FIELD))
+    words = materialize(words.select("leaf", "line", "n", "place", F.when(F.col("token") != _FIELD, F.xxhash64("token")).alias("token")))
+    fixed = words.where("token is not null").groupBy("leaf", "place", "token").agg(F.sum("n").alias("documents")).where(F.col("documents") >= least_documents)
     marked = words.join(fixed, ["leaf", "place", "token"], "left").withColumn("fixed", F.col("documents").isNotNull())
     shapes = marked.groupBy("leaf", "line").agg(
-        F.first("n").alias("n"), F.avg(F.col("fixed").cast("int")).alias("share"),
+        F.avg(F.col("fixed").cast("int")).alias("share"),
         F.sum(F.when(F.col("fixed"), F.pmod(F.xxhash64("place", "token"), F.lit(1 << 40))).otherwise(0)).alias("template"),
     )
-    shapes = shapes.where("3 * share >= 2")
-    recurring = shapes.groupBy("leaf", "template").agg(F.sum("n").alias("documents")).where(F.col("documents") >= least_documents)
-    found = shapes.join(recurring, ["leaf", "template"]).select("leaf", "line").unionByName(short.select("leaf", "line")).withColumn("recurs", F.lit(True))
-    dropped = materialize(
-        lines.join(found, ["leaf", "line"], "left").groupBy("doc_id")
-        .agg(F.sum("n_tokens").alias("all"), F.sum(F.when(F.col("recurs"), F.col("n_tokens"))).alias("gone"), F.collect_set(F.when(F.col("recurs"), F.col("number"))).alias("dropped"))
-        .where("gone > 0")
+    shapes = materialize(shapes.where("3 * share >= 2").select("leaf", "line", "template"))
+    recurring = (
+        held.join(shapes, ["leaf", "line"]).select("leaf", "template", "source").distinct()
+        .groupBy("leaf", "template").agg(F.count("*").alias("documents")).where(F.col("documents") >= least_documents)
     )
-    mostly = texts.join(dropped.where("2 * gone > all"), "doc_id", "left_semi")
-    return dropped.join(_copies(mostly, least_documents), "doc_id", "left_anti").select("doc_id", "dropped")
+    found = shapes.join(recurring, ["leaf", "template"]).select("leaf", "line").unionByName(short.select("leaf", "line"))
+    return materialize(lines.join(found, ["leaf", "line"]).groupBy("doc_id").agg(F.collect_set("number").alias("dropped")))
 
 
 def drop_template_lines(docs: DataFrame, least_documents: int = 10) -> DataFrame:
     """Remove the lines whose template recurs in at least ``least_documents`` documents.
 
     Lines end at ``\\n``.  At least two thirds of a template's tokens must be fixed, and all
-    tokens of a line with fewer than four.  The lines of a
-    text that was copied often recur too, but they are no boilerplate: documents with more than half of their
-    words in such lines stay whole if ``least_documents`` of them are near-duplicates, for a step that removes
-    duplicate documents.  Returns the rows of ``docs`` with all their columns and the shortened text.
+    tokens of a line with fewer than four.  The lines of a text that was copied often recur too, but they are no
+    boilerplate: a document that shares four fifths of its words, in whole lines, with an earlier one counts
+    as that one.  So copies stay, for a step that removes duplicate documents, and lose only lines that
+    other texts have too.  Returns the rows of ``docs`` with all their columns and the shortened text.
 
     Null and empty texts, and rows without doc_id, stay as they are.  Rows that repeat a doc_id must
     repeat its text; they count as one document.

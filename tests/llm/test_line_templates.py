@@ -39,9 +39,26 @@ def test_short_pages_lose_boilerplate_and_near_copies_stay_whole(spark):
     assert {r.doc_id: r.text for r in got} == own | near
 
 
+def test_copies_lose_what_other_texts_have_too(spark):
+    rng = random.Random(3)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    notice = "Printed by the office of the town on paper that it made from old books"
+    copied = [prose(15) for _ in range(8)]
+    rows = [(i, "\n".join([*copied, notice]), None, i) for i in range(25)] + [(100 + i, f"{prose(40)}\n{notice}", None, i) for i in range(12)]
+    got = {r.doc_id: r.text for r in drop_template_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {got[i] for i in range(25)} == {"\n".join(copied)}
+    assert not any(notice in text for text in got.values())
+
+
+def test_lines_of_one_document_are_no_template(spark):
+    log = "\n".join(f"Copied file number {i} to the second disk" for i in range(50))
+    got = drop_template_lines(spark.createDataFrame([(1, log, None, 1)], SCHEMA)).collect()
+    assert [r.text for r in got] == [log]
+
+
 def test_odd_tables(spark):
     assert drop_template_lines(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(None, "a b c d e", "x", 1), (1, "a b c d e\n\n", "x", 1), (1, "a b c d e\n\n", "x", 1), (2, None, None, None), (3, "", "", 0)]
     rows += [(9, " ".join(map(str, range(300_000))), None, None)]
-    got = drop_template_lines(spark.createDataFrame(rows, SCHEMA), 1).collect()
+    got = drop_template_lines(spark.createDataFrame(rows, SCHEMA), 2).collect()  # equal rows are one document
     assert sorted(map(str, got)) == sorted(str(r) for r in spark.createDataFrame(rows, SCHEMA).collect())
