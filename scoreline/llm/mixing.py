@@ -32,7 +32,8 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...], epochs: float,
     left = F.sum("source_size").over(everything) * epochs - F.sum("most").over(least_first) + F.col("most")
     level = left / (F.sum("weight").over(everything) - F.sum("weight").over(least_first) + F.col("weight"))
     sources = sources.withColumn("level", level)
-    final = F.min_by(F.when(F.col("level") <= F.col("full_at"), F.col("level")), F.when(F.col("level") <= F.col("full_at"), F.col("full_at"))).over(everything)
+    # The first level that its own source can hold is the common one, also if several sources are full at once.
+    final = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "stream", "level"))).over(everything)["level"]
     target = F.least(F.col("most"), F.coalesce(final, F.lit(math.inf)) * F.col("weight"))
     return sources.select("stream", "source", "source_size", target.alias("target"))
 
@@ -73,8 +74,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), epochs:
     """The mixed corpus: the rows of ``docs`` in the order of their virtual finish times, repeats included.
 
     A document is in the mix as often as :func:`schedule_mix` takes words of it, and always whole, so a
-    source may pass its target by part of one document.  Rows without doc_id or without words are left out.
+    source may pass its target by part of one document.  Documents without words are left out.  Rows that repeat
+    a doc_id are one document.  So are rows without doc_id that have the same source and text.
     """
-    items = schedule_mix(docs, weights, epochs, repeats).where("taken > 0").select("doc_id", F.struct("virtual_finish", "round").alias("_served"))
-    once = docs.dropDuplicates(["doc_id"])
-    return once.join(items, "doc_id").orderBy("_served", "doc_id").select(*docs.columns)
+    key = F.when(F.col("doc_id").isNull(), F.sha2(F.to_json(F.struct("source", "text")), 256)).otherwise(F.col("doc_id").cast("string"))
+    once = docs.withColumn("_key", key).dropDuplicates(["_key"])
+    items = schedule_mix(once.select(F.col("_key").alias("doc_id"), "source", "text"), weights, epochs, repeats)
+    items = items.where("taken > 0").select(F.col("doc_id").alias("_key"), F.struct("virtual_finish", "round").alias("_served"))
+    return once.join(items, "_key").orderBy("_served", "_key").select(*docs.columns)

@@ -54,6 +54,24 @@ def test_mix_repeats_whole_rows_and_reruns_agree(spark):
     assert max(sum(r.doc_id == i for r in first) for i in range(200)) == 2
 
 
+def test_sources_that_are_full_at_once(spark):
+    rows = [(i, "word " * 10, "a", 0) for i in range(30)] + [(100 + i, "word " * 10, "b", 0) for i in range(10)]
+    got = schedule_mix(spark.createDataFrame(rows, SCHEMA)).groupBy("source_size").agg(F.first("target"), F.sum("taken")).collect()
+    assert sorted(map(tuple, got)) == [(100, 150, 150), (300, 450, 450)]
+
+
+def test_rows_without_id_stay_in_the_mix(spark):
+    rows = [(None, f"text {i}", "a", i) for i in range(50)] + [(i, f"text {i}", "a", i) for i in range(50)]
+    got = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {tuple(r) for r in got} == set(rows)
+
+
+def test_very_long_text(spark):
+    rows = [(1, "word " * 2_000_000, "a", 0), (2, "word", "b", 0)]
+    got = schedule_mix(spark.createDataFrame(rows, SCHEMA)).groupBy("doc_id").agg(F.sum("taken")).collect()
+    assert dict(map(tuple, got))[1] == 3_000_000
+
+
 def test_odd_tables(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(1, "a b", "x", 1), (1, "a b", "x", 1), (None, "c", "x", 1), (2, None, None, None)]
