@@ -180,5 +180,14 @@ def place_pieces(pieces: DataFrame, length: int = 1024) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int = 0, with_ids: bool = True) -> DataFrame:
-    """Tokenise, cut and place all documents: the columns of :func:`cut_documents`, sequence_id and offset."""
-    return place_pieces(materialize(cut_documents(docs, tokenizer_file, length, end_id, with_ids)), length)
+    """Tokenise, cut and place all documents: the columns of :func:`cut_documents`, sequence_id and offset.
+
+    Pieces are placed by a number and their length alone; their ids are shuffled once, to join the places.
+    """
+    pieces = cut_documents(docs, tokenizer_file, length, end_id, with_ids)
+    if not with_ids:
+        return place_pieces(materialize(pieces), length)
+    # Written once, so each piece keeps its number.
+    pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    placed = place_pieces(pieces.select("doc_id", "start", "length", "piece"), length)
+    return pieces.join(placed.select("piece", "sequence_id", "offset"), "piece").drop("piece")

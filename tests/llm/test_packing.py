@@ -50,6 +50,15 @@ def test_pieces_cover_documents_and_sequences(spark):
     assert sum(r.length for r in got) > 0.97 * 1024 * (len(sequences) - 1)
 
 
+def test_very_long_white_space(spark):
+    texts = [" " * 1_000_000, "\n" * 1_000_000 + "end", "a " * 400_000]
+    got = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), FILE).collect()
+    reference = Tokenizer.from_file(FILE)
+    for i, text in enumerate(texts):
+        ids = [x for r in sorted((r for r in got if r.doc_id == i), key=lambda r: r.start) for x in r.ids]
+        assert ids == [*reference.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), FILE).collect() == []
 
