@@ -12,7 +12,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b[^>]*>.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<(?:(!--)|(script|style|noscript|template|head)\b[^>]*>)", re.I)
 _BREAK = re.compile(r"<(?:/?(?:p|div|section|article|header|footer|nav|aside|main|h[1-6]|ul|ol|li|table|tr|pre|blockquote|form|dl|dt|dd|figure)\b[^>]*|[bh]r\b[^>]*)>", re.I)
 _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 _BLANKS = re.compile(r"[^\S\n]+")
@@ -20,9 +20,30 @@ _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 _FIELDS = ("record_id", "warc_type", "refers_to", "target_uri", "date", "content_type", "block_digest", "payload_digest", "record")
 
 
+def _without_hidden(html: str) -> str:
+    """The page with a space for each comment and for each element that browsers don't show as text.
+
+    One that is never closed hides nothing but its own tag, and no later one of its kind is searched for an end.
+    """
+    parts, at, unclosed = [], 0, set()
+    for found in _HIDDEN.finditer(html):
+        kind = (found[1] or found[2]).lower()
+        if found.start() < at or kind in unclosed:
+            continue
+        end = re.compile("-->" if found[1] else rf"</{kind}\s*>", re.I).search(html, found.end())
+        if end is None:
+            unclosed.add(kind)
+            continue
+        parts += [html[at : found.start()], " "]
+        at = end.end()
+    return "".join([*parts, html[at:]])
+
+
 def plain_text(html: str) -> str:
     """The visible text of a page, a line for each block element."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", html)))
+    # No tag ends after the last ">", so none is searched for there.
+    end = html.rfind(">") + 1
+    text = _TAG.sub("", _BREAK.sub("\n", _without_hidden(html[:end]))) + html[end:]
     lines = (line.strip() for line in _BLANKS.sub(" ", unescape(text)).split("\n"))
     return "\n".join(line for line in lines if line)
 

@@ -1,6 +1,10 @@
 """Derived WARC records read back; the pages are made up for the tests."""
 
-from scoreline.llm.warc import build_derivatives, digest
+import time
+
+import pytest
+
+from scoreline.llm.warc import build_derivatives, digest, plain_text
 
 SCHEMA = "record_id string, target_uri string, date string, block binary, record string"
 
@@ -35,3 +39,11 @@ def test_odd_tables(spark):
     got = build_derivatives(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(got) == 8 and len({r.record_id for r in got}) == 6
     assert [_parse(r.record)[1] for r in got if r.warc_type == "conversion"][:2] == [b"", b"no headers"]
+
+
+@pytest.mark.parametrize("broken", ["<!--", "<script ", "<p ", "<", "<script>", "<style><!-- ", "</", "&"])
+def test_broken_pages_take_linear_time(broken):
+    page = f"<p>Shown</p>{broken * (1_000_000 // len(broken))}"
+    began = time.process_time()
+    assert plain_text(page).startswith("Shown")
+    assert time.process_time() - began < 10
