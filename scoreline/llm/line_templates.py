@@ -60,7 +60,7 @@ def _template_lines(texts: DataFrame, least_documents: int) -> DataFrame:
 
     examples = kinds.groupBy(F.col("example.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("leaf", "line", "n", "example.number")).alias("examples"))
     words = (
-        texts.join(examples, "doc_id")
+        texts.join(examples.hint("merge"), "doc_id")  # grows with the documents: never broadcast
         .select(F.split("text", "\n").alias("lines"), F.explode("examples").alias("kind"))
         .select("kind.leaf", "kind.line", "kind.n", F.posexplode(_tokens(F.expr("lines[kind.number]"))).alias("place", "token"))
     )
@@ -97,5 +97,5 @@ def drop_template_lines(docs: DataFrame, least_documents: int = 10) -> DataFrame
     lines = F.split("text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
     text = F.array_join(F.transform(left, lambda i: F.get(F.col("_lines"), i)), "\n")
-    rows = known.join(dropped, F.col("doc_id") == F.col("_doc_id"), "left").withColumn("_lines", lines)
+    rows = known.join(dropped.hint("merge"), F.col("doc_id") == F.col("_doc_id"), "left").withColumn("_lines", lines)
     return rows.withColumn("text", F.when(F.size("_dropped") > 0, text).otherwise(F.col("text"))).select(*docs.columns).unionByName(docs.where("doc_id is null"))
