@@ -26,14 +26,10 @@ def _index_rows(forecasts: DataFrame, aliases: DataFrame, on_date=None, dates: D
     days before anything is shuffled, so a load of a few days aggregates only
     their games however long the forecast history is.
     """
+    # A stored index of forecast games has their dates already.
+    day = ticker_date(F.col("event_ticker")) if "event_ticker" in forecasts.columns else F.col("game_date")
     games = (
-        forecasts.select(
-            "sport",
-            "game_id",
-            ticker_date(F.col("event_ticker")).alias("game_date"),
-            "team_away",
-            "team_home",
-        )
+        forecasts.select("sport", "game_id", day.alias("game_date"), "team_away", "team_home")
         .where(F.col("game_id").isNotNull())
         .where(F.col("game_date").isNotNull())
     )

@@ -25,17 +25,40 @@ REQUIRED_FIELDS = ("game_date", "home_team", "away_team", "home_score", "away_sc
 DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
+def _json_values(depth: int) -> tuple[str, str]:
+    """Patterns of a JSON string, and of any value with up to ``depth`` levels of objects and arrays, without white space."""
+    text = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    inner = rf"(?:[^\[\]{{}}\"]++|{text})*+"
+    for _ in range(depth - 1):
+        inner = rf"(?:[^\[\]{{}}\"]++|{text}|\{{{inner}\}}|\[{inner}\])*+"
+    return text, rf"(?:{text}|\{{{inner}\}}|\[{inner}\]|[^\[\]{{}}\",:]++)"
+
+
+_JSON_TEXT, _JSON_VALUE = _json_values(4)
+
+
+def json_array_texts(text: Column) -> Column:
+    """The elements of the JSON array at the start of ``text`` as they are written, but for white space between tokens."""
+    compact = F.regexp_replace(text, rf"({_JSON_TEXT})|\s++", "$1")
+    array = F.regexp_extract(compact, rf"^\[(?:{_JSON_VALUE}(?:,{_JSON_VALUE})*+)?+\]", 0)
+    return F.regexp_extract_all(F.substring(array, F.lit(2), F.length(array) - 2), F.lit(_JSON_VALUE), F.lit(0))
+
+
 def json_array_items(text: Column, error: str) -> Column:
     """Array of (position, record, error) structs for a JSON array held in ``text``.
 
-    Each element is re-serialised as compact JSON; a null element is the record ``null``.  Text that does not start
+    Each element keeps its keys and values as they are written and loses the white space between
+    them; a null element is the record ``null``.  Elements that hold more than four levels of objects,
+    or text that is only nearly JSON, are written anew.  Text that does not start
     with a JSON array gives one item with NULL position and record and the
     given error; an empty array gives no items.
     """
     parsed = F.from_json(text, "array<string>")
+    written = json_array_texts(text)
+    kept = F.when(F.size(written) == F.size(parsed), written).otherwise(parsed)
     readable = text.rlike(r"^\s*\[") & parsed.isNotNull()
     items = F.transform(
-        parsed,
+        kept,
         lambda rec, i: F.struct(
             i.cast("long").alias("position"), F.coalesce(rec, F.lit("null")).alias("record"), F.lit(None).cast("string").alias("error")
         ),

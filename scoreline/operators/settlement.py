@@ -140,6 +140,15 @@ def settle_with_result(
     return joined.select(*base, *[settled[c].alias(c) for c in SETTLED_COLUMNS], *helpers)
 
 
+def open_cells() -> Column:
+    """How many settled columns of a forecast row are NULL but would be filled once its game has a result."""
+    line = F.col("points_total_over").isNotNull()
+    fillable = {c: F.lit(True) for c in SETTLED_COLUMNS} | {"actual_points_total_over": line}
+    for f in FORECASTERS:
+        fillable[grade_column(f)] = (F.col(winner_pick(f)) == 1) | (F.col(over_pick(f)).isin(0, 1) & line)
+    return sum((F.col(c).isNull() & F.coalesce(fillable[c], F.lit(False))).cast("long") for c in SETTLED_COLUMNS)
+
+
 def settlement_delta(forecasts: DataFrame, results: DataFrame, compat: bool = False) -> DataFrame:
     """One row: forecast ``rows``, ``pending_rows`` and the settled cells a settlement would fill.
 

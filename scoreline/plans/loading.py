@@ -10,10 +10,13 @@ Every load follows the same plan:
 3. Write the dispositions once to the run folder, so the counts and the rows
    appended come from the same materialised data and later appends cannot
    change them, then append the inserted rows in one write.
-4. Settle the forecasts when anything was inserted.
+4. Settle whatever forecasts have a result but lack values, also those that
+   an earlier load left when it died.
+5. Loads of feed days add their outcomes to the run history, once for each
+   load time.
 
-All steps are joins and aggregations on game grain; the forecasts are read
-once, reduced to distinct games, to find ids.
+All steps are joins and aggregations on game grain: ids come from the stored
+index of forecast games, not from the forecasts.
 """
 
 from __future__ import annotations
@@ -25,7 +28,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.operators.calendar import catch_up_dates, sport_days
-from scoreline.operators.coverage import settlement_coverage
 from scoreline.operators.extract import extract_all_games, finished
 from scoreline.operators.matching import stored_canonical_keys, with_matched_id
 from scoreline.operators.quality import gate_batches, parse_text_responses, with_validation
@@ -35,12 +37,14 @@ from scoreline.plans.settle import SettlementReport, settle_and_publish
 from scoreline.schemas import RESULT_COLUMNS, SPORTS
 from scoreline.session import materialize
 from scoreline.sources.feeds import read_game_files, read_game_json
+from scoreline.sources.forecasts_table import coverage_of_games, forecast_games
 from scoreline.sources.results_table import create_results_table
 from scoreline.sources.store import TableStore
+from scoreline.sources.tables import TABLE_COLUMNS
 
 RESULTS = "game_results"
-FORECASTS = "forecasts"
 RUN_OUTCOMES = "run_outcomes"
+RUN_OUTCOMES_DDL = ", ".join(f"{n} {t}" for n, t in TABLE_COLUMNS[RUN_OUTCOMES])
 
 
 @dataclass
@@ -126,8 +130,8 @@ def apply_load(
     report = None
     if inserted:
         store.append(RESULTS, new_rows.select(*RESULT_COLUMNS))
-        if settle:
-            report = settle_and_publish(store, compat)
+    if settle:
+        report = settle_and_publish(store, compat)
     return disp, inserted, report
 
 
@@ -202,6 +206,20 @@ def feed_outcomes(planned: DataFrame, fetch: DataFrame, disp: DataFrame) -> Data
     ).orderBy("sport", "feed_date")
 
 
+def record_runs(store: TableStore, outcomes: DataFrame, started_at) -> None:
+    """Add one row for each sport-day of ``outcomes`` to the run history, which is created if absent.
+
+    A run is known by its sport, day and start, so a job that is repeated after a failure records nothing twice.
+    """
+    store.create(RUN_OUTCOMES, store.spark.createDataFrame([], RUN_OUTCOMES_DDL))
+    history, key = store.read(RUN_OUTCOMES), ["sport", "feed_date", "started_at"]
+    new = outcomes.withColumn("started_at", F.lit(started_at).cast("timestamp")).join(history.select(*key), key, "left_anti")
+    last = history.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("run_id")).first()["run_id"]
+    # One row per sport and day: numbering them in one task is bounded by the calendar.
+    number = F.row_number().over(Window.orderBy("sport", "feed_date"))
+    store.append(RUN_OUTCOMES, materialize(new.withColumn("run_id", (number + F.lit(last)).cast("long"))))
+
+
 def load_feed_days(
     spark: SparkSession,
     store: TableStore,
@@ -213,16 +231,18 @@ def load_feed_days(
     load_time,
     dry_run: bool = False,
     compat: bool = False,
+    started_at=None,
 ) -> LoadResult:
-    """Load the planned sport-days from feed payloads into results, then settle once."""
+    """Load the planned sport-days from feed payloads into results, settle once and record the runs."""
     candidates, fetch = feed_candidates(payloads, roster, aliases, planned)
     disp = dispositions(
-        candidates, store.read(RESULTS), store.read(FORECASTS), aliases, ["feed_date", "payload_id", "event_index"]
+        candidates, store.read(RESULTS), forecast_games(store), aliases, ["feed_date", "payload_id", "event_index"]
     )
     disp, inserted, report = apply_load(spark, store, disp, run_folder, load_time, dry_run=dry_run, compat=compat)
     outcomes = feed_outcomes(planned, fetch, disp)
     if not dry_run:
         outcomes = _materialise(spark, outcomes, run_folder, "run_outcomes")
+        record_runs(store, outcomes, started_at or load_time)
     return LoadResult(outcomes, disp, inserted or 0, report)
 
 
@@ -281,7 +301,7 @@ def catch_up(
     )
     # The state after the run: how much of the forecasts is settled, how current each sport is.
     result.reports = {
-        "settlement_coverage": settlement_coverage(store.read(FORECASTS)),
+        "settlement_coverage": coverage_of_games(forecast_games(store)),
         "sport_freshness": sport_freshness(store.read(RESULTS)),
     }
     return result
@@ -302,14 +322,9 @@ def retry_failed_days(spark, store, payloads, roster, aliases, run_folder, load_
     """
     history = store.read(RUN_OUTCOMES)
     due = _materialise(spark, days_to_retry(history, payloads, as_of), run_folder, "due")
-    result = load_feed_days(spark, store, payloads, roster, aliases, due, run_folder, load_time)
-    last = history.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("run_id"), F.max("started_at").alias("started_at")).first()
-    # One row per sport and day: numbering them in one task is bounded by the calendar.
-    number = F.row_number().over(Window.orderBy("sport", "feed_date"))
-    later = F.lit(last["started_at"]).cast("timestamp") + F.expr("INTERVAL 1 SECOND")
-    started = F.greatest(F.lit(load_time).cast("timestamp"), later)
-    store.append(RUN_OUTCOMES, result.outcomes.withColumns({"run_id": number + F.lit(last["run_id"]), "started_at": started}))
-    return result
+    last = history.agg(F.max("started_at")).first()[0]
+    started = load_time if last is None else max(load_time, last + dt.timedelta(seconds=1))
+    return load_feed_days(spark, store, payloads, roster, aliases, due, run_folder, load_time, started_at=started)
 
 
 # --- uploaded JSON files ----------------------------------------------------------------------
@@ -367,7 +382,7 @@ def load_game_files(
     """Load uploaded JSON files: validate, skip stored and repeated games, append, count per file."""
     candidates, per_batch = file_candidates(batches)
     disp = dispositions(
-        candidates, store.read(RESULTS), store.read(FORECASTS), aliases, ["uploaded_at", "batch_id", "position"]
+        candidates, store.read(RESULTS), forecast_games(store), aliases, ["uploaded_at", "batch_id", "position"]
     )
     disp, inserted, report = apply_load(spark, store, disp, run_folder, load_time, settle=False, dry_run=dry_run)
     outcomes = unit_outcomes(
@@ -401,7 +416,7 @@ def append_results(
     records = read_game_json(batches).where(F.col("record").isNotNull())
     rows = _record_columns(with_validation(records), ["batch_id", "position"])
     disp = dispositions(
-        rows, store.read(RESULTS), store.read(FORECASTS), aliases, ["batch_id", "position"], skip_duplicates
+        rows, store.read(RESULTS), forecast_games(store), aliases, ["batch_id", "position"], skip_duplicates
     )
     disp, inserted, report = apply_load(spark, store, disp, run_folder, load_time, settle=False)
     out = disp.select(
@@ -430,7 +445,7 @@ def load_text_responses(
     rows = _record_columns(with_validation(records), ["answered_at", "response_id", "position", "feed_date"])
     rows = rows.where(F.upper(F.col("game_status")) == "FINAL")
     disp = dispositions(
-        rows, store.read(RESULTS), store.read(FORECASTS), aliases, ["answered_at", "response_id", "position"]
+        rows, store.read(RESULTS), forecast_games(store), aliases, ["answered_at", "response_id", "position"]
     )
     disp, inserted, report = apply_load(spark, store, disp, run_folder, load_time, settle=False)
     no_json = parsed.groupBy("response_id").agg(

@@ -11,12 +11,12 @@ from scoreline.operators.teams import alias_map, with_canonical
 from scoreline.plans.settle import resettle_and_publish
 from scoreline.schemas import RESULT_COLUMNS
 from scoreline.sources.feeds import read_game_json
+from scoreline.sources.forecasts_table import forecast_games
 from scoreline.sources.results_table import replace_dates_in_place, same_row_count
 from scoreline.session import materialize
 from scoreline.sources.store import TableStore
 
 RESULTS = "game_results"
-FORECASTS = "forecasts"
 
 REPAIR_MODES = ("rebuild", "merge", "fill")
 
@@ -30,7 +30,7 @@ def repair_game_ids(store: TableStore, aliases: DataFrame, mode: str = "rebuild"
     if mode not in REPAIR_MODES:
         raise ValueError(f"mode must be one of {REPAIR_MODES}")
     results = store.read(RESULTS)
-    forecasts = store.read(FORECASTS)
+    forecasts = forecast_games(store)
     if mode == "rebuild":
         new = rebuild_game_ids(results, forecasts, aliases)
     elif mode == "merge":
@@ -102,8 +102,7 @@ def fix_result_dates(
     store: TableStore, batches: DataFrame, aliases: DataFrame, sport: str, dates, load_time, compat: bool = False
 ) -> DataFrame:
     """Replace the listed dates of one sport with corrected games and resettle their forecasts."""
-    forecasts = store.read(FORECASTS)
-    fresh = corrected_games(batches, aliases, forecasts, sport, dates, load_time)
+    fresh = corrected_games(batches, aliases, forecast_games(store), sport, dates, load_time)
     replace_dates_in_place(store, sport, dates, fresh)
     resettle_and_publish(store, dates, compat)
     return store.read(RESULTS)

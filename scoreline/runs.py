@@ -11,6 +11,7 @@ folder is only ever read.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from scoreline.operators import (
 )
 from scoreline.plans import loading, repairs
 from scoreline.plans import settle as settle_plan
-from scoreline.schemas import RESULT_COLUMNS
+from scoreline.schemas import RESULT_COLUMNS, SPORTS
 from scoreline.session import materialize, new_run_folder
 from scoreline.sources import feeds, results_table
 from scoreline.sources.results_table import RESULT_PARTITIONS
@@ -41,6 +42,8 @@ RESULTS = "game_results"
 FORECASTS = "forecasts"
 FEED_PAYLOADS = "feed_payloads"
 
+log = logging.getLogger(__name__)
+
 # --- teams and matching ---------------------------------------------------------------
 
 
@@ -414,9 +417,12 @@ def _load_time(as_of="2025-07-01") -> dt.datetime:
 def snapshot_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
     """A fresh store whose results and forecasts start as the folder's tables (not copied)."""
     store = TableStore(spark, new_run_folder(spark, label))
-    t = Tables(spark, data_dir)
-    store.adopt(RESULTS, table_path(data_dir, RESULTS), t.game_results.schema, RESULT_PARTITIONS)
-    store.adopt(FORECASTS, table_path(data_dir, FORECASTS), t.forecasts.schema)
+    for name, partition_by in ((RESULTS, RESULT_PARTITIONS), (FORECASTS, ()), (loading.RUN_OUTCOMES, ())):
+        path, rows = table_path(data_dir, name), getattr(Tables(spark, data_dir), name)
+        if spark.read.parquet(path).dtypes == rows.dtypes:
+            store.adopt(name, path, rows.schema, partition_by)
+        else:  # an older layout is converted once
+            store.create(name, rows, partition_by)
     return store
 
 
@@ -425,10 +431,16 @@ def _run_folder(store: TableStore) -> str:
     return f"{store.root}/_run"
 
 
+def _log_report(name: str, report: DataFrame) -> None:
+    """Log a report of a few rows, one for each sport at most."""
+    for row in report.collect():
+        log.info("%s: %s", name, row.asDict())
+
+
 def settle_forecasts(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
-    """Settle the forecasts against the results and republish them; returns the new forecasts."""
+    """Settle the forecasts against the results and republish them; logs the coverage and returns the new forecasts."""
     store = snapshot_store(spark, data_dir, "settle")
-    settle_plan.settle_and_publish(store, compat)
+    _log_report("settlement_coverage", settle_plan.settle_and_publish(store, compat).coverage)
     return store.read(FORECASTS)
 
 
@@ -470,40 +482,44 @@ def write_game_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(folder).select("sport", "game_date", F.col("value").alias("json"))
 
 
-def daily_update(spark: SparkSession, data_dir: str, day=None, as_of="2025-07-01") -> DataFrame:
+def daily_update(spark: SparkSession, data_dir: str, day=None, as_of="2025-07-01", sports=SPORTS) -> DataFrame:
     """Load one day's finished games from the feeds, then settle; one outcome per sport."""
     store = snapshot_store(spark, data_dir, "daily")
     t = Tables(spark, data_dir)
     result = loading.daily_update(
         spark, store, t.feed_payloads, t.team_roster, t.team_aliases, _run_folder(store), _load_time(as_of),
-        day=day, as_of=as_of,
+        sports=sports, day=day, as_of=as_of,
     )
     return result.outcomes
 
 
 def backfill(
-    spark: SparkSession, data_dir: str, start=None, end=None, season=2024, as_of="2025-07-01"
+    spark: SparkSession, data_dir: str, start=None, end=None, season=2024, as_of="2025-07-01", sports=SPORTS
 ) -> DataFrame:
-    """Load every day of a range or season, settling once; one outcome per sport and day."""
+    """Load every day of a range, a season or (``season=None``) the last week, settling once; one outcome per sport and day."""
     if start is None or end is None:
-        start, end = loading.season_range(season)
+        start, end = loading.last_week(as_of) if season is None else loading.season_range(season)
     store = snapshot_store(spark, data_dir, "backfill")
     t = Tables(spark, data_dir)
     result = loading.backfill(
         spark, store, t.feed_payloads, t.team_roster, t.team_aliases, _run_folder(store), _load_time(as_of),
-        start, end, as_of=as_of,
+        start, end, sports=sports, as_of=as_of,
     )
     return result.outcomes
 
 
-def catch_up(spark: SparkSession, data_dir: str, end=None, as_of="2025-07-01", dry_run: bool = False) -> DataFrame:
-    """Load each sport's days after its last stored game, then settle; outcomes per day."""
+def catch_up(
+    spark: SparkSession, data_dir: str, end=None, as_of="2025-07-01", dry_run: bool = False, sports=SPORTS
+) -> DataFrame:
+    """Load each sport's days after its last stored game, then settle; logs coverage and freshness, returns outcomes per day."""
     store = snapshot_store(spark, data_dir, "catchup")
     t = Tables(spark, data_dir)
     result = loading.catch_up(
         spark, store, t.feed_payloads, t.team_roster, t.team_aliases, _run_folder(store), _load_time(as_of),
-        as_of=as_of, end=end, dry_run=dry_run,
+        sports=sports, as_of=as_of, end=end, dry_run=dry_run,
     )
+    for name, report in result.reports.items():
+        _log_report(name, report)
     return result.outcomes
 
 
@@ -557,7 +573,8 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, folder)
     t = Tables(spark, data_dir)
     ingest.stream_feed_ingest(
-        spark, f"{data_dir}/{FEED_PAYLOADS}.parquet", store, t.team_roster, t.team_aliases, t.forecasts, f"{folder}/_checkpoint"
+        spark, f"{data_dir}/{FEED_PAYLOADS}.parquet", store, t.team_roster, t.team_aliases, lambda: Tables(spark, data_dir).forecasts,
+        f"{folder}/_checkpoint",
     )
     return store.read("stream_results")
 

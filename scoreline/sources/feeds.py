@@ -25,16 +25,19 @@ def scan_feed_payloads(payloads: DataFrame, sports, start, end) -> DataFrame:
 
 
 def read_game_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.json`` files under ``folder``, as batches that :func:`read_game_json` takes.
+    """The game files under ``folder``, as batches that :func:`read_game_json` takes.
 
-    A file lies in a folder named after its sport.  Its batch_id holds its name as a number, by which
-    files are ordered, and its path; files with other names come last.
+    These are ``.json`` files in folders named after their sport, and what :func:`write_game_json` exported.
+    A file's batch_id holds its name as a number, by which files are ordered, and its path; files
+    with other names come last.
     """
-    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(folder, wholetext=True)
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.{json,txt}").text(folder, wholetext=True)
+    path = F.col("_metadata.file_path")
+    exported = F.regexp_extract(path, "/sport=([^/]+)/game_date=[^/]+/[^/]+$", 1)
     number = F.regexp_extract("_metadata.file_name", r"^([0-9]+)\.json$", 1).try_cast("long")
     return files.select(
         F.struct(F.coalesce(number, F.lit(2**63 - 1)).alias("number"), F.col("_metadata.file_path").alias("path")).alias("batch_id"),
-        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("sport"), F.col("value").alias("content"),
+        F.when(exported != "", exported).otherwise(F.element_at(F.split(path, "/"), -2)).alias("sport"), F.col("value").alias("content"),
     )
 
 

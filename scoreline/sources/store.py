@@ -16,9 +16,11 @@ Parquet tables holding its current rows:
 * ``alter_add_column`` is ``ALTER TABLE ... ADD COLUMNS``, a schema change
   with no rewrite; old files read the new column as NULL.
 
-Partitioned tables use catalog partitions, so a repair can overwrite or drop
-single partitions (``replace_partitions``).  The store assumes one writer per
-table at a time.
+Partitioned tables use catalog partitions, so a repair can replace single ones
+(``replace_partitions``): their new rows are written in full to a new folder, and
+only then does the catalog point the partitions there.  A table may be
+partitioned by columns that readers of the view do not see.  The store assumes
+one writer per table at a time.
 """
 
 from __future__ import annotations
@@ -52,6 +54,9 @@ class TableStore:
         self.root = root.rstrip("/")
         # The name follows from the folder, so a store opened again finds its tables.
         self.db = database or f"scoreline_{hashlib.md5(self.root.encode()).hexdigest()[:12]}"
+        # Tables that this object has written and replaced since, with their folders.
+        self._superseded: list[tuple[str, str]] = []
+        self._written: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{_quote(self.root)}/_catalog'")
 
     # --- catalog state --------------------------------------------------------------
@@ -109,6 +114,27 @@ class TableStore:
             raise KeyError(f"table {name!r} does not exist in {self.db}")
         return self.spark.table(self._view(name))
 
+    def read_partitions(self, name: str, partitions: list[tuple]) -> DataFrame:
+        """The rows of the listed partitions, with all partition columns; no other partition is read."""
+        keys = self.partition_by(name)
+        wanted = F.lit(False)
+        for first in sorted({p[0] for p in partitions}):
+            of_first = F.col(keys[0]) == first
+            for place, key in enumerate(keys[1:], 1):
+                of_first &= F.col(key).isin(sorted({p[place] for p in partitions if p[0] == first}))
+            wanted |= of_first
+        return self.spark.table(self._own_table(name)).where(wanted)
+
+    def is_laid_out(self, name: str, partition_by: tuple) -> bool:
+        """Whether all rows of ``name`` lie in one table of this store with these partitions."""
+        return self.partition_by(name) == partition_by and len(self._parts(name)) == 1 and not self.is_adopted(name)
+
+    def _own_table(self, name: str) -> str:
+        parts = [t for t in self._parts(name) if "__adopted_" not in t]
+        if len(parts) != 1 or not self.partition_by(name):
+            raise ValueError(f"{name!r} must be one partitioned table of this store")
+        return parts[0]
+
     # --- writing --------------------------------------------------------------------
 
     def _new_table(self, name: str, kind: str) -> tuple[str, str]:
@@ -127,6 +153,7 @@ class TableStore:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.saveAsTable(table)
+        self._written[table] = path
 
     def adopt(self, name: str, path: str, schema: StructType, partition_by=()) -> None:
         """Make ``name`` read the existing folder ``path`` (read-only, not copied)."""
@@ -151,7 +178,7 @@ class TableStore:
         if not props:
             raise KeyError(name)
         columns = self.schema(name).fieldNames()
-        rows = df.select(*[F.col(c) for c in columns])
+        rows = df.select(*dict.fromkeys([*columns, *self.partition_by(name)]))
         partition_by = self.partition_by(name)
         base, extra = props[PROP_BASE], props.get(PROP_EXTRA) or None
         writable = extra or (None if "__adopted_" in base else base)
@@ -166,12 +193,13 @@ class TableStore:
         self._save(rows, extra, path, partition_by)
         self._point(name, int(props[PROP_VERSION]), base, extra, columns, partition_by)
 
-    def publish(self, name: str, df: DataFrame, check=None, partition_by=None) -> int:
+    def publish(self, name: str, df: DataFrame, check=None, partition_by=None, hidden=()) -> int:
         """Replace ``name`` with ``df``: stage, check, then switch readers to it.
 
         ``check`` receives the staged rows (read back from the new table) and
         must return True; otherwise :class:`CheckFailed` is raised and the
-        current rows stay visible.  Returns the new version number.
+        current rows stay visible.  ``hidden`` columns are stored, but not
+        among those that readers see.  Returns the new version number.
         """
         version = self.version(name)
         next_version = 0 if version is None else version + 1
@@ -182,33 +210,47 @@ class TableStore:
         staged = self.spark.table(table).select(*df.columns)
         if check is not None and not check(staged):
             raise CheckFailed(f"staged version {next_version} of {name!r} failed its check")
-        self._point(name, next_version, table, None, df.columns, partition_by)
+        replaced = self._parts(name)
+        self._point(name, next_version, table, None, [c for c in df.columns if c not in hidden], partition_by)
+        self._superseded += [(t, self._written.pop(t)) for t in replaced if t in self._written]
         return next_version
 
-    def replace_partitions(self, name: str, df: DataFrame, emptied: list[dict]) -> None:
-        """Overwrite the partitions ``df`` holds rows for and drop the ``emptied`` ones.
+    def remove_superseded(self) -> int:
+        """Delete the versions that this object has written and replaced; returns how many.
 
-        Only those partitions of the table's own (non-adopted) part are
-        rewritten; every other partition stays exactly as stored.
+        DataFrames read before they were replaced stop working.
         """
-        parts = [t for t in self._parts(name) if "__adopted_" not in t]
-        if len(parts) != 1 or not self.partition_by(name):
-            raise ValueError(f"{name!r} must be one partitioned table of this store")
-        table = parts[0]
+        count = len(self._superseded)
+        while self._superseded:
+            table, path = self._superseded.pop()
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return count
+
+    def replace_partitions(self, name: str, df: DataFrame, emptied: list[dict] = (), check=None) -> None:
+        """Replace the partitions ``df`` holds rows for, and empty the ``emptied`` ones.
+
+        The new rows are written and checked in a folder of their own.  Then the
+        catalog points their partitions there, one after another; every other
+        partition keeps its files.  A failure while writing changes nothing.
+        """
+        table, keys = self._own_table(name), self.partition_by(name)
         target = self.spark.table(table)
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rows.repartition(*self.partition_by(name)).write.mode("overwrite").insertInto(table)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        for spec in emptied:
-            cond = ", ".join(f"{k} = '{v}'" for k, v in spec.items())
-            # Dropping an external partition leaves its files to the next append, so it moves to a new folder.
-            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({cond})")
-            fresh = f"{self.root}/_emptied/{uuid.uuid4().hex}"
-            self.spark.sql(f"ALTER TABLE {table} ADD PARTITION ({cond}) LOCATION '{_quote(fresh)}'")
+        fresh = f"{self.root}/{name}/partitions_{uuid.uuid4().hex[:12]}"
+        rows.repartition(*keys).write.partitionBy(*keys).parquet(fresh)
+        staged = self.spark.read.schema(target.schema).parquet(fresh)
+        if check is not None and not check(staged):
+            raise CheckFailed(f"new partitions of {name!r} failed their check")
+        # One row for each replaced partition, with a file in it, whose folder tells how the value is written.
+        files = staged.groupBy(*[F.col(k).cast("string").alias(k) for k in keys]).agg(F.min("_metadata.file_path").alias("_file"))
+        moves = [({k: row[k] for k in keys}, row["_file"].rsplit("/", 1)[0]) for row in files.collect()]
+        moves += [(spec, f"{fresh}/_emptied_{i}") for i, spec in enumerate(emptied)]
+        for spec, folder in moves:
+            part = ", ".join(f"`{k}` = '{_quote(str(v))}'" for k, v in spec.items())
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({part}) LOCATION '{_quote(folder)}'")
+            self.spark.sql(f"ALTER TABLE {table} PARTITION ({part}) SET LOCATION '{_quote(folder)}'")
         self.spark.catalog.refreshTable(table)
 
     def alter_add_column(self, name: str, column: str, kind: str = "string") -> bool:

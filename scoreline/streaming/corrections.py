@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from scoreline.operators.extract import completed_games
 from scoreline.operators.matching import with_matched_id
 from scoreline.operators.teams import alias_map, with_canonical
-from scoreline.plans.settle import FORECASTS, RESULTS, resettle_games_and_publish
+from scoreline.plans.settle import RESULTS, resettle_games_and_publish
 from scoreline.schemas import RESULT_COLUMNS
 from scoreline.session import materialize
+from scoreline.sources.forecasts_table import forecast_games
 from scoreline.sources.results_table import RESULT_PARTITIONS
 from scoreline.sources.store import TableStore
 from scoreline.streaming.ingest import has_progress, payload_stream, run_batches
@@ -63,7 +64,7 @@ def correct_results(store: TableStore, refetches: DataFrame, roster: DataFrame,
     changed = materialize(_latest(known, [*_LISTED, "stored_at"]).where("stored_at IS NULL OR fetched_at > stored_at"))
     if changed.isEmpty():
         return
-    added = with_matched_id(changed.where("stored_at IS NULL"), store.read(FORECASTS), aliases, own_dates=True)
+    added = with_matched_id(changed.where("stored_at IS NULL"), forecast_games(store), aliases, own_dates=True)
     added = added.withColumn("inserted_at", F.col("fetched_at")).withColumn("game_id", F.col("matched_id"))
 
     days = store.read(RESULTS).join(changed.select("sport", "game_date").distinct(), ["sport", "game_date"], "left_semi")
@@ -75,6 +76,7 @@ def correct_results(store: TableStore, refetches: DataFrame, roster: DataFrame,
     rows = materialize(kept.unionByName(added.select(*RESULT_COLUMNS, F.lit(True).alias("_changed"))))
     store.replace_partitions(RESULTS, rows.drop("_changed"), [])
     resettle_games_and_publish(store, rows.where("_changed AND game_id IS NOT NULL").select("game_id").distinct())
+    store.remove_superseded()  # a stream would pile up a version with each batch
 
 
 def stream_score_corrections(

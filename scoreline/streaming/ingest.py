@@ -16,6 +16,7 @@ checkpoint folder, so a restart resumes where it stopped.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,12 +105,16 @@ def stream_feed_ingest(
     store: TableStore,
     roster: DataFrame,
     aliases: DataFrame,
-    forecasts: DataFrame,
+    forecasts: DataFrame | Callable[[], DataFrame],
     checkpoint: str,
     target: str = "stream_results",
     available_now: bool = True,
 ):
-    """Start (and with ``available_now`` run to completion) the ingest stream into ``target``."""
+    """Start (and with ``available_now`` run to completion) the ingest stream into ``target``.
+
+    A function for ``forecasts`` is called for each micro-batch, so a long-running stream finds the ids of
+    games whose forecasts came after it started.
+    """
     if not store.exists(target) and has_progress(spark, checkpoint):
         raise RuntimeError(f"{checkpoint} has progress, but the table {target} is missing; its games would be lost")
     store.create(target, spark.createDataFrame([], RESULT_DDL), partition_by=RESULT_PARTITIONS)
@@ -118,7 +123,8 @@ def stream_feed_ingest(
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         # Worked out once per micro-batch, then tested for emptiness and appended.
-        rows = materialize(new_games(batch, store.read(target), roster, aliases, forecasts, now))
+        known = forecasts() if callable(forecasts) else forecasts
+        rows = materialize(new_games(batch, store.read(target), roster, aliases, known, now))
         if not rows.isEmpty():
             store.append(target, rows)
 

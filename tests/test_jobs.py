@@ -323,7 +323,6 @@ def test_load_game_folder(spark, tmp_path, sf_dir):
 def test_retry_repeats_only_days_that_failed_again(spark, sf_dir):
     store = runs.snapshot_store(spark, sf_dir, "retry")
     t = Tables(spark, sf_dir)
-    store.adopt("run_outcomes", f"{sf_dir}/run_outcomes.parquet", t.run_outcomes.schema)
     seen = []
     for _ in range(2):
         run = f"{store.root}/_run_{uuid.uuid4().hex}"
