@@ -322,8 +322,8 @@ def retry_failed_days(spark, store, payloads, roster, aliases, run_folder, load_
     """
     history = store.read(RUN_OUTCOMES)
     due = _materialise(spark, days_to_retry(history, payloads, as_of), run_folder, "due")
-    last = history.agg(F.max("started_at")).first()[0]
-    started = load_time if last is None else max(load_time, last + dt.timedelta(seconds=1))
+    later = F.max("started_at") + F.expr("INTERVAL 1 SECOND")
+    started = history.agg(F.greatest(F.lit(load_time).cast("timestamp"), later)).first()[0]
     return load_feed_days(spark, store, payloads, roster, aliases, due, run_folder, load_time, started_at=started)
 
 
