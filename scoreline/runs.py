@@ -24,11 +24,14 @@ from scoreline.operators import (
     extract,
     matching,
     quality,
+    reconcile,
     reports,
     settlement,
+    standings,
+    suggestions,
     teams,
 )
-from scoreline.plans import loading, repairs
+from scoreline.plans import loading, repairs, unify
 from scoreline.plans import settle as settle_plan
 from scoreline.schemas import RESULT_COLUMNS, SPORTS
 from scoreline.session import materialize, new_run_folder
@@ -36,7 +39,7 @@ from scoreline.sources import feeds, results_table
 from scoreline.sources.results_table import RESULT_PARTITIONS
 from scoreline.sources.store import TableStore
 from scoreline.sources.tables import Tables, table_path
-from scoreline.streaming import corrections, ingest
+from scoreline.streaming import corrections, ingest, intake
 
 RESULTS = "game_results"
 FORECASTS = "forecasts"
@@ -377,6 +380,26 @@ def audit_text_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_text_responses(t.feed_responses, t.feed_payloads, t.team_roster, t.team_aliases)
 
 
+def reconcile_sources(spark: SparkSession, data_dir: str, as_of="2025-07-01") -> DataFrame:
+    """Scores of feeds, uploaded files, text responses and stored results side by side, with a verdict per game."""
+    t = Tables(spark, data_dir)
+    return reconcile.reconcile_sources(
+        t.feed_payloads, t.feed_refetches, t.game_batches, t.feed_responses, t.game_results, t.team_roster, t.team_aliases, as_of
+    )
+
+
+def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings in results and forecasts that mean a team on the roster."""
+    t = Tables(spark, data_dir)
+    return suggestions.suggest_aliases(t.game_results, t.forecasts, t.team_roster, t.team_aliases)
+
+
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's record, points and place per sport and season."""
+    t = Tables(spark, data_dir)
+    return standings.season_standings(t.game_results, t.team_aliases)
+
+
 def gate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sport-day of response records: whether every record passes the gate."""
     return quality.gate_batches(quality.parse_text_responses(Tables(spark, data_dir).feed_responses))
@@ -567,6 +590,22 @@ def repair_game_ids(spark: SparkSession, data_dir: str, mode: str = "rebuild", o
     return rows
 
 
+def unify_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give all forecasts and results of a game one id, then settle; logs the changes and returns the new forecasts."""
+    store = snapshot_store(spark, data_dir, "unify")
+    log.info("unify_game_ids: %s", unify.unify_game_ids(store, Tables(spark, data_dir).team_aliases))
+    return store.read(FORECASTS)
+
+
+def stream_forecast_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the forecast intake over the folder's forecasts; returns the stored, settled forecasts."""
+    store = TableStore(spark, new_run_folder(spark, "intake"))
+    intake.stream_forecast_intake(
+        spark, table_path(data_dir, FORECASTS), store, Tables(spark, data_dir).game_results, f"{store.root}/_checkpoint"
+    )
+    return store.read(FORECASTS)
+
+
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feed ingest stream over the folder's payloads; returns the loaded games."""
     folder = new_run_folder(spark, "stream")

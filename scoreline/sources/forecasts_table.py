@@ -58,6 +58,25 @@ def forecast_games(store: TableStore) -> DataFrame:
     return store.read(FORECAST_GAMES)
 
 
+def create_forecasts(store: TableStore, empty: DataFrame) -> None:
+    """Create the partitioned forecasts table and its index if absent; ``empty`` has the columns and no rows."""
+    if not store.exists(FORECASTS):
+        rows = with_period(empty, _MONTH)
+        store.publish(FORECASTS, rows, partition_by=FORECAST_PARTITIONS, hidden=("ticker_period",))
+    forecast_games(store)
+
+
+def stored_copies(store: TableStore, arrived: DataFrame) -> tuple[DataFrame, list[tuple]]:
+    """The ids of stored forecasts in the partitions that ``arrived`` belongs to, and these partitions.
+
+    Copies of a forecast have the same ticker, so no other partition can hold one.
+    """
+    # At most one row for each sport and calendar day reaches the driver.
+    found = with_period(arrived, _period_length(store)).select(*FORECAST_PARTITIONS).distinct().collect()
+    periods = [(p["sport"], p["ticker_period"]) for p in found]
+    return store.read_partitions(FORECASTS, periods).select("forecast_id"), periods
+
+
 def add_forecasts(store: TableStore, new: DataFrame) -> None:
     """Append forecasts to the table and their games to the index, without reading those stored before."""
     forecast_games(store)
@@ -89,10 +108,15 @@ def rewrite_periods(store: TableStore, periods: list[tuple], change) -> int:
     rows = store.read_partitions(FORECASTS, periods)
     count = rows.count()
     store.replace_partitions(FORECASTS, change(rows), check=lambda staged: staged.count() == count)
+    index_periods(store, periods)
+    return store.version(FORECASTS)
+
+
+def index_periods(store: TableStore, periods: list[tuple]) -> None:
+    """Build the index of the listed (sport, ticker_period) partitions anew from their forecasts."""
     renewed = store.spark.createDataFrame(periods, "sport string, ticker_period string")
     kept = store.read(FORECAST_GAMES).join(F.broadcast(renewed), list(FORECAST_PARTITIONS), "left_anti")
     store.publish(FORECAST_GAMES, kept.unionByName(summarise_games(store.read_partitions(FORECASTS, periods))).coalesce(8))
-    return store.version(FORECASTS)
 
 
 def coverage_of_games(games: DataFrame) -> DataFrame:

@@ -188,6 +188,8 @@ class TableStore:
             if partition_by:
                 rows = rows.repartition(*partition_by)
             rows.write.insertInto(writable)
+            # Rows of a stream are written by a session of their own, which leaves this one's file list as it was.
+            self.spark.catalog.refreshTable(writable)
             return
         extra, path = self._new_table(name, f"v{props[PROP_VERSION]}_appends")
         self._save(rows, extra, path, partition_by)
