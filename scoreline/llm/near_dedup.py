@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions.graph import connected_components
@@ -24,11 +24,8 @@ from scoreline.session import materialize
 ROWS, ESCAPE = 5, 1e-6
 #: Bits of a node's sketch, each from one coordinate.
 SKETCH_BITS = 128
-#: Comparisons with a pivot before all remaining candidates are compared.
-ROUNDS = 3
-#: Bits of the finer sketch that decides which of the remaining candidates are worth a comparison.
-FINE_BITS = 2048
-_FINE_SHIFTS = np.arange(1 << 16, (1 << 16) + FINE_BITS, dtype=np.uint32)
+#: Comparisons with a pivot of each bucket before the remaining candidates are searched by their differences.
+ROUNDS = 2
 _COLUMNS = "doc_id long, n_shingles long, set_hash long, bands array<long>, sketch array<long>"
 
 
@@ -100,29 +97,27 @@ def _read_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
-                sets = list(shingle_sets(data, offsets, size))
-                fine = [_bits(signature(x, _FINE_SHIFTS)) for x in sets]
-                columns = [pa.array([x.view(np.int64) for x in xs], pa.list_(pa.int64())) for xs in (sets, fine)]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], ["doc_id", "shingles", "fine"])
+                sets = pa.array([x.view(np.int64) for x in shingle_sets(data, offsets, size)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), sets], ["doc_id", "shingles"])
 
     return run
 
 
-def _differing(sketch: str = "sketch", bits: int = SKETCH_BITS) -> Column:
+def _differing() -> Column:
     """Bits in which the sketches of the sides x and y differ."""
-    return F.expr(" + ".join(f"bit_count(x.{sketch}[{i}] ^ y.{sketch}[{i}])" for i in range(bits // 64)))
+    return F.expr(" + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_BITS // 64)))
 
 
-def _slack(percent: int, bits: int) -> int:
+def _slack(percent: int) -> int:
     """Bits that may differ in a link: five standard deviations more than expected at the least similarity."""
     odds = (100 - percent) / 200
-    return math.ceil(bits * odds + 5 * math.sqrt(bits * odds * (1 - odds)))
+    return math.ceil(SKETCH_BITS * odds + 5 * math.sqrt(SKETCH_BITS * odds * (1 - odds)))
 
 
 def _may_link(percent: int) -> Column:
     """Whether sizes and sketches of x and y allow the similarity."""
     smaller, larger = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
-    return (100 * smaller >= percent * larger) & (_differing() <= _slack(percent, SKETCH_BITS))
+    return (100 * smaller >= percent * larger) & (_differing() <= _slack(percent))
 
 
 def _confirm(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -144,6 +139,63 @@ def _with_component(members: DataFrame, links: DataFrame | None) -> DataFrame:
     return materialize(placed.select("band", "x", F.coalesce("component", "x.doc_id").alias("component")))
 
 
+def _differences(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Nodes that share a bucket with another component, and how each differs from the core of its group.
+
+    A group holds the buckets with the same main component; its core are the shingles that more than half
+    of its nodes have.  Returns group, doc_id, n (shingles) and differences (shingles only in the node or only in the core).
+    """
+    mixed = placed.groupBy("band").agg(F.min("component").alias("group"), F.max("component").alias("last")).where("group < last")
+    nodes = placed.join(mixed.drop("last"), "band").select("group", "x.doc_id").distinct()
+    nodes = materialize(nodes.join(sets, "doc_id"))
+    sizes = nodes.groupBy("group").agg(F.count("*").alias("size"))
+    held = nodes.select("group", F.explode("shingles").alias("shingle")).groupBy("group", "shingle").agg(F.count("*").alias("held"))
+    core = held.join(sizes, "group").where("2 * held > size").groupBy("group").agg(F.collect_list("shingle").alias("core"))
+    core_of = F.coalesce("core", F.array().cast("array<bigint>"))
+    apart = F.concat(F.array_except("shingles", core_of), F.array_except(core_of, "shingles"))
+    return materialize(nodes.join(core, "group", "left").select("group", "doc_id", F.size("shingles").cast("long").alias("n"), apart.alias("differences")))
+
+
+def _remaining_links(placed: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the components that still share a bucket, without comparing all their nodes.
+
+    With d differences from its group's core, a node of n shingles is linked to another exactly if d + d' - 2 * common
+    is at most (100 - percent) / (100 + percent) * (n + n').  The centre of a group has the least d for its n.
+    Nodes that are linked though they have no difference in common are therefore both linked to the centre.
+    All other links have a difference in common.  They are found by joining on differences, rare ones first: the first common
+    one stands so early in both lists that enough others can follow.
+    """
+    def weigh(x: str) -> Column:
+        return (100 + percent) * F.col(f"{x}d") - (100 - percent) * F.col(f"{x}n")
+
+    nodes = _differences(placed, sets)
+    known = nodes.select("group", "doc_id", "n", F.size("differences").cast("long").alias("d"))
+    centres = known.groupBy("group").agg(F.min(F.struct(weigh("").alias("_"), "doc_id")).alias("centre")).select("group", F.col("centre.doc_id").alias("a"))
+    spokes = known.join(centres, "group").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    links = materialize(links.unionByName(_confirm(sets, spokes, percent)))
+
+    parts = connected_components(links).withColumnRenamed("node", "doc_id")
+    known = known.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    main = known.join(centres.withColumnRenamed("a", "doc_id"), ["group", "doc_id"]).select("group", F.col("component").alias("main"))
+    known = materialize(known.join(main, "group"))
+
+    listed = nodes.select("group", "doc_id", F.explode("differences").alias("difference"))
+    shared = listed.groupBy("group", "difference").agg(F.count("*").alias("held"))
+    rare_first = Window.partitionBy("group", "doc_id").orderBy("held", "difference")
+    listed = listed.join(shared, ["group", "difference"]).withColumn("place", F.row_number().over(rare_first)).where("held > 1")
+    # A node's least number of common differences follows from its own size and that of the largest set it can be linked to.
+    left = F.col("d") - F.col("place") + 1
+    listed = listed.join(known, ["group", "doc_id"]).withColumn("left", left)
+    listed = materialize(listed.where(percent * (F.col("d") - F.col("left")) <= (100 - percent) * F.col("n")))
+    x = listed.select("group", "difference", "main", *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "n", "d", "left", "component")))
+    y = listed.where("component <> main").select("group", "difference", *(F.col(c).alias(f"y_{c}") for c in ("doc_id", "n", "d", "left", "component")))
+    crossing = F.expr("x_component <> y_component and (x_component = main or x_doc_id < y_doc_id)")
+    enough = 2 * (100 + percent) * F.least("x_left", "y_left") >= weigh("x_") + weigh("y_")
+    found = x.join(y, ["group", "difference"]).where(crossing & enough)
+    pairs = materialize(found.select(F.least("x_doc_id", "y_doc_id").alias("a"), F.greatest("x_doc_id", "y_doc_id").alias("b")).distinct())
+    return links.unionByName(_confirm(sets, pairs, percent))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by near-equal texts.
 
@@ -155,8 +207,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Documents with equal sets are one node, however many there are.  Each bucket of a band names a
     pivot from its main component, and each node outside it is compared with the most similar of its
-    pivots; after a few such rounds, large groups are one component.  The few nodes that still share a
-    bucket with another component are then compared with all its members, so no link is lost.
+    pivots; after a few such rounds, large groups are one component.  Nodes that still share a bucket with
+    another component are then found by what they have in common against the core of their group, so no link is lost.
 
     A text without words is linked with nothing and kept.  A row without doc_id gets a null
     component_id and is kept.  Rows that repeat a doc_id must repeat its text, and are all returned.
@@ -174,7 +226,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = materialize(members.join(shared, "band"))
     sets = materialize(
         docs.select("doc_id", "text").join(members.select("x.doc_id").distinct(), "doc_id", "left_semi")
-        .mapInArrow(_read_sets(size), "doc_id long, shingles array<long>, fine array<long>").dropDuplicates(["doc_id"])
+        .mapInArrow(_read_sets(size), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
     )
 
     links = None
@@ -187,16 +239,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         found = _confirm(sets, pairs, percent)
         links = materialize(found if links is None else links.unionByName(found))
 
-    placed = _with_component(members, links)
-    main = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
-    fine = sets.select(F.col("doc_id").alias("_node"), "fine")
-    mixed = placed.join(main.drop("last"), "band").join(fine, F.col("x.doc_id") == F.col("_node"))
-    mixed = materialize(mixed.select("band", "component", "main", F.struct("x.*", "fine").alias("x")))
-    apart = mixed.where("component <> main").select("band", F.col("x").alias("y"), F.col("component").alias("other"))
-    crossing = (F.col("component") != F.col("other")) & ((F.col("component") == F.col("main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-    rest = mixed.join(apart, "band").where(crossing & _may_link(percent) & (_differing("fine", FINE_BITS) <= _slack(percent, FINE_BITS)))
-    rest = materialize(rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
-    parts = connected_components(links.unionByName(_confirm(sets, rest, percent)))
+    parts = connected_components(_remaining_links(_with_component(members, links), links, sets, percent))
 
     groups = (
         nodes.select("set_hash", "n_shingles", F.col("doc_id").alias("node")).join(parts, "node", "left")

@@ -43,6 +43,24 @@ def test_groups_equal_all_pairs(spark, size, percent):
             if rng.random() < 0.5:
                 base = copy  # chains of small changes
     rng.shuffle(texts)
+    _compare(spark, texts, size, percent)
+
+
+def test_large_group_at_the_limit(spark):
+    """Copies of one text with few to many changes, some of them shared: many pairs are just below the limit."""
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(150)]
+    shared = [(rng.randrange(150), f"s{i}") for i in range(30)]
+    texts = []
+    for _ in range(500):
+        copy = list(base)
+        for place, word in rng.sample(shared, rng.choice([0, 0, 3, 9])) + [(rng.randrange(150), f"x{rng.random()}") for _ in range(rng.randrange(1, 15))]:
+            copy[place] = word
+        texts.append(" ".join(copy))
+    _compare(spark, texts, 3, 85)
+
+
+def _compare(spark, texts, size, percent):
     sets = [_set(t, size) for t in texts]
     n = len(texts)
     links = [(i, j) for i in range(n) for j in range(i) if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
