@@ -149,7 +149,7 @@ def _differences(placed: DataFrame, sets: DataFrame) -> DataFrame:
     nodes = placed.join(mixed.drop("last"), "band").select("group", "x.doc_id").distinct()
     nodes = materialize(nodes.join(sets, "doc_id"))
     sizes = nodes.groupBy("group").agg(F.count("*").alias("size"))
-    held = nodes.select("group", F.explode("shingles").alias("shingle")).groupBy("group", "shingle").agg(F.count("*").alias("held"))
+    held = nodes.select("group", F.explode("shingles").alias("shingle")).groupBy("group", "shingle").agg(F.count("*").alias("held")).where("held > 1")
     core = held.join(sizes, "group").where("2 * held > size").groupBy("group").agg(F.collect_list("shingle").alias("core"))
     core_of = F.coalesce("core", F.array().cast("array<bigint>"))
     apart = F.concat(F.array_except("shingles", core_of), F.array_except(core_of, "shingles"))
