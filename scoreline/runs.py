@@ -23,6 +23,7 @@ from scoreline.operators import (
     evaluation,
     extract,
     matching,
+    predictions,
     quality,
     reconcile,
     reports,
@@ -400,6 +401,18 @@ def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.season_standings(t.game_results, t.team_aliases)
 
 
+def predict_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a home win for every stored game, from the results before its month."""
+    t = Tables(spark, data_dir)
+    return predictions.predict_games(t.game_results, t.team_aliases)
+
+
+def track_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game, whether the market price was worth paying by the model's corrected probability."""
+    t = Tables(spark, data_dir)
+    return predictions.track_edges(t.forecasts, t.game_results)
+
+
 def gate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sport-day of response records: whether every record passes the gate."""
     return quality.gate_batches(quality.parse_text_responses(Tables(spark, data_dir).feed_responses))
