@@ -3,13 +3,15 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from scoreline.llm.token_alignment import align_tokenizers
+from scoreline.llm.token_alignment import Vocabularies, align_chunk, align_tokenizers
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 FILES = [os.path.join(FOLDER, x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -83,3 +85,18 @@ def test_very_long_texts(spark):
     rows = [(1, "word " * 300_000, 0, ""), (2, " " * 1_000_000, 0, ""), (3, "x" * 200_000, 0, "")]
     got = {r.doc_id: r for r in align_tokenizers(spark.createDataFrame(rows, SCHEMA), *FILES).collect()}
     assert got[1].n_links >= 300_000 and min(got[2].n_a, got[2].n_b, got[3].n_a) > 0
+
+
+def test_memory_of_a_chunk():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(50_000)]
+    texts = [" ".join(rng.choices(words, k=500)) for _ in range(1500)]
+    rows, vocabularies = pa.record_batch({"doc_id": pa.array(range(len(texts))), "text": texts}), Vocabularies(*FILES)
+    tracemalloc.start()
+    try:
+        found = align_chunk(rows, vocabularies)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found["doc_id"]) == len(texts)
+    assert peak < 12 * sum(map(len, texts))
